@@ -57,3 +57,44 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused path under the shared folder for one run."""
     return job_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs that run Python on executors (workbook decoding and export, the file
+    sink) call this. The package is zipped into the shared folder under a
+    content hash and added with ``addPyFile`` once per application; when the
+    package is already installed on the workers this is harmless.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in sorted(os.walk(pkg_dir)):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    z.writestr(zipfile.ZipInfo(arc, (2020, 1, 1, 0, 0, 0)), open(full, "rb").read())
+    data = buf.getvalue()
+    target = job_dir(spark, "pyfiles", f"ledgerline-{hashlib.sha256(data).hexdigest()[:16]}.zip")
+    fs, path = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+    if fs.get_file_info(path).type != pafs.FileType.File:
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as fh:
+            fh.write(data)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
