@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.sheets import SKIPROWS, data_rows, header_rows
 from ledgerline.plans.sheets import kind_profile
-from ledgerline.session import job_dir
+from ledgerline.session import dataset_dir
 from ledgerline.sources.files import write_files as store_files
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.workbooks import export_blocks, sheet_block
@@ -54,7 +54,7 @@ def export_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  start_row: int = 0) -> DataFrame:
     """Write each workbook's header and data rows as a one-sheet workbook with
     the header at ``start_row``; return the manifest of written files."""
-    out_dir = out_dir or job_dir(spark, "exports", "sheets")
+    out_dir = out_dir or dataset_dir(spark, base_dir, "exports", "sheets")
     blocks = header_and_data_blocks(read_table(spark, base_dir, "sheet_rows"), start_row)
     return export_blocks(blocks, f"{out_dir}/files", f"{out_dir}/manifest")
 
@@ -62,7 +62,7 @@ def export_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 def export_workbook(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each source workbook again with all its sheets plus a 'Profile'
     sheet (header at row 1); return the manifest of written files."""
-    out_dir = out_dir or job_dir(spark, "exports", "workbooks")
+    out_dir = out_dir or dataset_dir(spark, base_dir, "exports", "workbooks")
     rows = read_table(spark, base_dir, "sheet_rows")
     blocks = whole_sheet_blocks(rows).unionByName(profile_blocks(rows))
     return export_blocks(blocks, f"{out_dir}/files", f"{out_dir}/manifest")
@@ -77,7 +77,7 @@ def catalog_sidecars(catalog: DataFrame) -> DataFrame:
 
 def write_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every catalog item's metadata sidecar as a file; return the manifest."""
-    out_dir = out_dir or job_dir(spark, "exports", "sidecars")
+    out_dir = out_dir or dataset_dir(spark, base_dir, "exports", "sidecars")
     return store_files(catalog_sidecars(read_table(spark, base_dir, "file_catalog")),
                        f"{out_dir}/files", f"{out_dir}/manifest")
 
@@ -124,7 +124,7 @@ def workbook_enrich_publish(spark: SparkSession, base_dir: str, out_dir: str | N
     from ledgerline.sources import store
     from ledgerline.sources.tables import read_tables
 
-    out_dir = out_dir or job_dir(spark, "publish")
+    out_dir = out_dir or dataset_dir(spark, base_dir, "publish")
     catalog, rows, mapping, edits = read_tables(spark, base_dir, "file_catalog", "sheet_rows", "code_map",
                                                 "metadata_updates")
     staged = spark.read.parquet(stage_ingest(rows, selected_files(catalog), f"{out_dir}/tables"))

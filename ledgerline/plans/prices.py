@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_index, month_start
 from ledgerline.operators.ranking import top_k_with_ties
-from ledgerline.session import job_dir
+from ledgerline.session import dataset_dir
 from ledgerline.sources import store
 from ledgerline.sources.tables import read_table
 
@@ -233,7 +233,7 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_daily_prices(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quarantine and the clean price table; return the clean table."""
-    out_dir = out_dir or job_dir(spark, "tables")
+    out_dir = out_dir or dataset_dir(spark, base_dir, "tables")
     prices = read_table(spark, base_dir, "prices")
     store.replace_table(quarantined_prices(prices), f"{out_dir}/price_quarantine")
     version = store.replace_table(clean_prices(prices), f"{out_dir}/clean_prices")
@@ -242,7 +242,7 @@ def clean_daily_prices(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def stock_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily refresh: clean the feed, compute the report and replace it atomically."""
-    out_dir = out_dir or job_dir(spark, "tables")
+    out_dir = out_dir or dataset_dir(spark, base_dir, "tables")
     prices = read_table(spark, base_dir, "prices").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.replace_table(quarantined_prices(prices), f"{out_dir}/price_quarantine")

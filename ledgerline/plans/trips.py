@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.ratios import round_half_up_ratio, safe_ratio
 from ledgerline.operators.ranking import top_k_with_ties
-from ledgerline.session import job_dir
+from ledgerline.session import dataset_dir
 from ledgerline.sources import store
 from ledgerline.sources.tables import read_table, read_tables
 
@@ -212,7 +212,7 @@ def approx_distinct_clients_per_city_month(spark: SparkSession, base_dir: str) -
 def trips_clean_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw trips into the clean trip table (replaced atomically) and the
     quarantine; return the clean table as written."""
-    out_dir = out_dir or job_dir(spark, "tables")
+    out_dir = out_dir or dataset_dir(spark, base_dir, "tables")
     clean, _ = load_clean_trips(*read_tables(spark, base_dir, "trips", "app_users"), out_dir)
     return spark.read.parquet(clean)
 

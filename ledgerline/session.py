@@ -98,3 +98,16 @@ def ship_package(spark: SparkSession) -> None:
             fh.write(data)
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Default output location of a job over the tables in ``base_dir``.
+
+    Keyed by the input folder, so jobs that merge into their previous output
+    never mix results computed from different inputs.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
+    name = base_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+    return job_dir(spark, "data", f"{name}-{tag}", *parts)

@@ -72,14 +72,25 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return version
 
 
-def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str]) -> str:
+def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                 replaced_keys: DataFrame | None = None) -> str:
     """Replace the rows whose ``keys`` appear in ``updates`` and add new ones.
 
-    Every key present in ``updates`` is replaced as a whole: current rows with
+    Every key present in ``updates`` (or in ``replaced_keys`` when given, for
+    keys whose rows all disappear) is replaced as a whole: current rows with
     that key are dropped, all update rows with it are added.
     """
     if not table_exists(path):
         return replace_table(updates, path)
     current = read_current(spark, path)
-    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+    gone = (replaced_keys if replaced_keys is not None else updates).select(*keys).distinct()
+    kept = current.join(gone, keys, "left_anti")
     return replace_table(kept.unionByName(updates), path)
+
+
+def folder_has_data(path: str) -> bool:
+    """True when ``path`` is an existing folder with at least one entry."""
+    fs, root = _fs(path)
+    if fs.get_file_info(root).type != pafs.FileType.Directory:
+        return False
+    return bool(fs.get_file_info(pafs.FileSelector(root)))
