@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -65,36 +66,45 @@ def _logit(p):
     return F.log(clipped / (1 - clipped))
 
 
-def encode(train: DataFrame, score: DataFrame, key: str, prior, m: float = SMOOTHING):
-    """Out-of-fold encoding of ``key`` for ``train`` and full-training
-    encoding for ``score``: smoothed cancellation rate, as a logit."""
+def key_encodings(train: DataFrame, key: str, prior, m: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
+    """Smoothed cancellation rate of ``key`` as a logit: per (key, fold)
+    computed without that fold, for training rows, and per key over all of
+    training, for scored rows."""
     per_fold = train.groupBy(key, "fold").agg(F.count(F.lit(1)).alias("n_fold"), F.sum("label").alias("s_fold"))
     totals = per_fold.groupBy(key).agg(F.sum("n_fold").alias("n_all"), F.sum("s_fold").alias("s_all"))
     col = f"enc_{key}"
     rest_rate = (F.col("s_all") - F.col("s_fold") + m * prior) / (F.col("n_all") - F.col("n_fold") + m)
     oof = per_fold.join(totals, key).select(key, "fold", _logit(rest_rate).alias(col))
     full = totals.select(key, _logit((F.col("s_all") + m * prior) / (F.col("n_all") + m)).alias(col))
-    train = train.join(oof, [key, "fold"], "left")
-    score = score.join(full, key, "left").withColumn(col, F.coalesce(F.col(col), _logit(prior)))
-    return train, score
+    return oof, full
 
 
 def cancellation_scores(trips: DataFrame, users: DataFrame, train_before: dt.date = TRAIN_BEFORE,
                         score_year: int = SCORE_YEAR) -> DataFrame:
     """Fit on trips requested before ``train_before``; return (trip_id,
-    p_cancel) for labelled trips requested in ``score_year``."""
-    rows = request_features(labelled_trips(trips), users)
-    train = rows.where(F.col("request_at") < F.lit(train_before)).withColumn(
-        "fold", F.pmod(F.xxhash64("trip_id"), F.lit(FOLDS)))
+    p_cancel) for labelled trips requested in ``score_year``.
+
+    The labelled feature rows are persisted once; every encoding is an
+    aggregation of that base, joined back by key.
+    """
+    rows = (request_features(labelled_trips(trips), users)
+            .where((F.col("request_at") < F.lit(train_before)) | (F.year("request_at") == score_year))
+            .withColumn("fold", F.pmod(F.xxhash64("trip_id"), F.lit(FOLDS)))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    train = rows.where(F.col("request_at") < F.lit(train_before))
     score = rows.where(F.year("request_at") == score_year)
-    prior = train.agg(F.avg("label")).scalar()
+    prior = float(train.agg(F.avg("label")).first()[0])
     for key in ENCODED_KEYS:
-        train, score = encode(train, score, key, prior)
+        oof, full = key_encodings(rows.where(F.col("request_at") < F.lit(train_before)), key, prior)
+        train = train.join(oof, [key, "fold"], "left")
+        score = score.join(full, key, "left").withColumn(
+            f"enc_{key}", F.coalesce(F.col(f"enc_{key}"), _logit(F.lit(prior))))
     features = [f"enc_{k}" for k in ENCODED_KEYS] + ["weekend", "client_known", "driver_known",
                                                      "client_banned", "driver_banned"]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = LogisticRegression(maxIter=50, regParam=1e-4, labelCol="label").fit(assembler.transform(train))
-    scored = model.transform(assembler.transform(score))
+    fitted = LogisticRegression(maxIter=50, regParam=1e-4, labelCol="label").fit(
+        assembler.transform(train).select("features", "label"))
+    scored = fitted.transform(assembler.transform(score))
     return scored.select("trip_id", vector_to_array("probability")[1].alias("p_cancel"))
 
 
