@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import week_start
+from ledgerline.functions.sketches import SKETCH_LG_K, distinct_estimate
 from ledgerline.operators.rollup import distinct_rollup
 from ledgerline.sources.tables import read_table
 
@@ -39,10 +40,9 @@ def weekly_products(activities: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("rows"), F.count("product").alias("products"))
 
 
-def distinct_products_estimate(activities: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per day."""
-    return activities.groupBy("sell_date").agg(
-        F.approx_count_distinct("product", rsd).cast("long").alias("products"))
+def distinct_products_estimate(activities: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Sketch estimate of distinct non-NULL products per day (see ``distinct_estimate``)."""
+    return activities.groupBy("sell_date").agg(distinct_estimate("product", lg_k).alias("products"))
 
 
 def top_products(activities: DataFrame, k: int = 20) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_start
+from ledgerline.functions.sketches import SKETCH_LG_K, distinct_estimate
 from ledgerline.functions.ratios import round_half_up_ratio, safe_ratio
 from ledgerline.operators.ranking import top_k_with_ties
 from ledgerline.session import dataset_dir
@@ -133,10 +134,10 @@ def top_clients(trips: DataFrame, k: int = 3) -> DataFrame:
         "city_id", "client_id", "trips", "rank")
 
 
-def distinct_clients_estimate(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clients per city and month."""
+def distinct_clients_estimate(trips: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Sketch estimate of distinct clients per city and month (see ``distinct_estimate``)."""
     return trips.groupBy("city_id", month_start(F.col("request_at")).alias("month")).agg(
-        F.approx_count_distinct("client_id", rsd).cast("long").alias("clients"))
+        distinct_estimate("client_id", lg_k).alias("clients"))
 
 
 def classify_trip_load(trips: DataFrame, users: DataFrame) -> DataFrame:
