@@ -19,9 +19,8 @@ def first_mapping(mapping: DataFrame) -> DataFrame:
     tagged = mapping.select(mapping_key_tag(F.col("key"), F.col("key_kind")).alias("tag"),
                             "row_idx", "value", "value_kind")
     first = tagged.where(F.col("tag").isNotNull()).groupBy("tag").agg(
-        F.min_by(F.struct("value", "value_kind"), "row_idx").alias("m"))
-    return first.select("tag", F.col("m.value").alias("m_value"),
-                        F.col("m.value_kind").alias("m_kind"), F.lit(True).alias("m_found"))
+        F.min_by("value", "row_idx").alias("m_value"), F.min_by("value_kind", "row_idx").alias("m_kind"))
+    return first.withColumn("m_found", F.lit(True))
 
 
 def lookup_codes(codes: DataFrame, mapping: DataFrame, code_col: str = "key",
@@ -45,10 +44,10 @@ def mapping_conflicts(mapping: DataFrame) -> DataFrame:
                      F.concat(F.lit("x:"), F.col("key_kind"), F.lit(":"), F.col("key")))
     grouped = mapping.withColumn("tag", tag).groupBy("tag").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min_by(F.struct("key_kind", "key", "row_idx", "value"), "row_idx").alias("first"),
+        F.min_by("key_kind", "row_idx").alias("key_kind"), F.min_by("key", "row_idx").alias("key"),
+        F.min("row_idx").alias("first_row"), F.min_by("value", "row_idx").alias("first_value"),
         F.countDistinct("value").alias("non_null_values"),
         F.max(F.col("value").isNull().cast("int")).alias("has_null"))
     return grouped.where(F.col("rows") >= 2).select(
-        F.col("first.key_kind").alias("key_kind"), F.col("first.key").alias("key"),
-        F.col("first.row_idx").alias("first_row"), "rows", F.col("first.value").alias("first_value"),
+        "key_kind", "key", "first_row", "rows", "first_value",
         (F.col("non_null_values") + F.col("has_null")).cast("long").alias("distinct_values"))
