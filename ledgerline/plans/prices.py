@@ -233,6 +233,30 @@ def data_quality(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         "first_day", "last_day", F.coalesce("missing_days", F.lit(0)).cast("long").alias("missing_days"))
 
 
+def monthly_report(clean: DataFrame, benchmark: str = BENCHMARK, months=ROLLING_MONTHS) -> DataFrame:
+    """The monthly stock report: per series and month, the month-end price,
+    the month's start-to-end return and its return against the prior month's
+    end, the benchmark's month return and the spread to it, and the trailing
+    returns over ``months`` calendar months. One window pass per series on
+    the monthly rows; the benchmark (one row per month) is broadcast."""
+    monthly = monthly_prices(clean).withColumn("midx", month_index(F.col("month")))
+    w = Window.partitionBy("series").orderBy("midx")
+    prior_end = F.first("last_price").over(w.rangeBetween(-1, -1))
+    trailing = [(F.col("last_price") / F.first("last_price").over(w.rangeBetween(-n, -n)) - 1).alias(f"return_{n}m")
+                for n in months]
+    report = monthly.select(
+        "series", "month", "last_day", F.col("last_price").alias("price"),
+        (F.col("last_price") / F.col("first_price") - 1).alias("month_return"),
+        (F.col("last_price") / prior_end - 1).alias("prior_end_return"), *trailing)
+    # One row per calendar month: bounded by the feed's date range.
+    bench = F.broadcast(report.where(F.col("series") == benchmark).select(
+        "month", F.col("month_return").alias("benchmark_return")))
+    out = report.join(bench, "month", "left")
+    return out.select("series", "month", "last_day", "price", "month_return", "prior_end_return",
+                      "benchmark_return", (F.col("month_return") - F.col("benchmark_return")).alias("spread"),
+                      *[f"return_{n}m" for n in months])
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_prices(read_table(spark, base_dir, "prices"))
 
@@ -304,6 +328,10 @@ def approx_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return return_quantiles(_clean(spark, base_dir))
 
 
+def monthly_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_report(_clean(spark, base_dir))
+
+
 def price_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return data_quality(read_table(spark, base_dir, "prices"))
 
@@ -436,3 +464,22 @@ SELECT s.series, s.rows, s.repeat_rows, s.null_price_rows, s.nonpositive_price_r
        cr.first_day, cr.last_day, COALESCE(md.missing_days, 0) AS missing_days
 FROM s LEFT JOIN cd USING (series) LEFT JOIN cr USING (series) LEFT JOIN md USING (series)
 """
+
+MONTHLY_STOCK_REPORT_SQL = f"""
+WITH m AS ({_MONTHLY_SQL}),
+r AS (
+  SELECT a.series, a.month, a.last_day, a.last_price AS price, a.last_price / a.first_price - 1 AS month_return,
+         a.last_price / p1.last_price - 1 AS prior_end_return,
+         a.last_price / p3.last_price - 1 AS return_3m, a.last_price / p6.last_price - 1 AS return_6m,
+         a.last_price / p12.last_price - 1 AS return_12m
+  FROM m a
+  LEFT JOIN m p1 ON p1.series = a.series AND p1.month = a.month - INTERVAL 1 MONTH
+  LEFT JOIN m p3 ON p3.series = a.series AND p3.month = a.month - INTERVAL 3 MONTH
+  LEFT JOIN m p6 ON p6.series = a.series AND p6.month = a.month - INTERVAL 6 MONTH
+  LEFT JOIN m p12 ON p12.series = a.series AND p12.month = a.month - INTERVAL 12 MONTH
+)
+SELECT r.series, r.month, r.last_day, r.price, r.month_return, r.prior_end_return,
+       b.month_return AS benchmark_return, r.month_return - b.month_return AS spread,
+       r.return_3m, r.return_6m, r.return_12m
+FROM r LEFT JOIN (SELECT month, month_return FROM r WHERE series = 'IDX-BROAD') b ON b.month = r.month
+"""

@@ -83,6 +83,16 @@ def cancellation_rate_by_city_month(trips: DataFrame, users: DataFrame) -> DataF
                           safe_ratio(F.col("cancelled"), F.col("eligible")).alias("cancellation_rate"))
 
 
+def cancellation_rate_by_weekday(trips: DataFrame, users: DataFrame) -> DataFrame:
+    """Eligible trips with a status, cancelled ones and their share per ISO
+    weekday of the request (1 = Monday .. 7 = Sunday)."""
+    weekday = ((F.dayofweek("request_at") + 5) % 7 + 1).alias("weekday")
+    counts = eligible_trips(trips, users).groupBy(weekday).agg(
+        F.count("status").alias("eligible"), F.count_if(is_cancelled(F.col("status"))).alias("cancelled"))
+    return counts.select("weekday", "eligible", "cancelled",
+                         safe_ratio(F.col("cancelled"), F.col("eligible")).alias("cancellation_rate"))
+
+
 def status_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("request_at", "status").agg(F.count(F.lit(1)).alias("trips"))
 
@@ -182,6 +192,10 @@ def monthly_city_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFr
     return cancellation_rate_by_city_month(*read_tables(spark, base_dir, "trips", "app_users"))
 
 
+def weekday_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cancellation_rate_by_weekday(*read_tables(spark, base_dir, "trips", "app_users"))
+
+
 def trips_with_party_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_party_status(*read_tables(spark, base_dir, "trips", "app_users"))
 
@@ -242,6 +256,14 @@ SELECT city_id, date_trunc('month', request_at)::DATE AS month, COUNT(status) AS
 FROM e GROUP BY 1, 2
 """
 
+WEEKDAY_CANCELLATION_RATE_SQL = f"""
+WITH e AS ({_ELIGIBLE_SQL})
+SELECT isodow(request_at)::INTEGER AS weekday, COUNT(status) AS eligible,
+       COUNT(*) FILTER (WHERE contains(status, 'cancelled')) AS cancelled,
+       (COUNT(*) FILTER (WHERE contains(status, 'cancelled')))::DOUBLE / NULLIF(COUNT(status), 0) AS cancellation_rate
+FROM e GROUP BY 1
+"""
+
 TRIPS_WITH_PARTY_STATUS_SQL = """
 SELECT t.trip_id, t.client_id, t.driver_id, t.city_id, t.status, t.request_at,
        c.banned AS client_banned, d.banned AS driver_banned

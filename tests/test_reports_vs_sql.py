@@ -15,6 +15,7 @@ CASES = [
     (trips.daily_cancellation_rate, trips.DAILY_CANCELLATION_RATE_SQL),
     (trips.monthly_city_cancellation_rate, trips.MONTHLY_CITY_CANCELLATION_RATE_SQL),
     (trips.trips_with_party_status, trips.TRIPS_WITH_PARTY_STATUS_SQL),
+    (trips.weekday_cancellation_rate, trips.WEEKDAY_CANCELLATION_RATE_SQL),
     (trips.daily_trip_status_counts, trips.DAILY_TRIP_STATUS_COUNTS_SQL),
     (trips.city_daily_trips, trips.CITY_DAILY_TRIPS_SQL),
     (trips.cancellation_exclusions, trips.CANCELLATION_EXCLUSIONS_SQL),
