@@ -75,7 +75,7 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    import pyarrow.fs as pafs
+    from ledgerline.sources import fs
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
@@ -90,12 +90,9 @@ def ship_package(spark: SparkSession) -> None:
                     arc = os.path.relpath(full, os.path.dirname(pkg_dir))
                     z.writestr(zipfile.ZipInfo(arc, (2020, 1, 1, 0, 0, 0)), open(full, "rb").read())
     data = buf.getvalue()
-    target = job_dir(spark, "pyfiles", f"ledgerline-{hashlib.sha256(data).hexdigest()[:16]}.zip")
-    fs, path = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
-    if fs.get_file_info(path).type != pafs.FileType.File:
-        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(path) as fh:
-            fh.write(data)
+    target = fs.qualify(job_dir(spark, "pyfiles", f"ledgerline-{hashlib.sha256(data).hexdigest()[:16]}.zip"))
+    if not fs.is_file(target):
+        fs.write_bytes(target, data)
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 

@@ -15,29 +15,16 @@ from __future__ import annotations
 import time
 import uuid
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v-"
-
+from ledgerline.sources import fs
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+_PREFIX = "v-"
 
 
 def _versions(path: str) -> list[str]:
-    fs, root = _fs(path)
-    info = fs.get_file_info(root)
-    if info.type != pafs.FileType.Directory:
-        return []
-    names = []
-    for entry in fs.get_file_info(pafs.FileSelector(root)):
-        name = entry.base_name
-        if entry.type == pafs.FileType.Directory and name.startswith(_PREFIX):
-            marker = fs.get_file_info(f"{root}/{name}/_SUCCESS")
-            if marker.type == pafs.FileType.File:
-                names.append(name)
-    return sorted(names)
+    names = [n for n in fs.list_names(path, dirs_only=True) if n.startswith(_PREFIX)]
+    return sorted(n for n in names if fs.is_file(f"{path.rstrip('/')}/{n}/_SUCCESS"))
 
 
 def current_version(path: str) -> str | None:
@@ -90,7 +77,4 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
 
 def folder_has_data(path: str) -> bool:
     """True when ``path`` is an existing folder with at least one entry."""
-    fs, root = _fs(path)
-    if fs.get_file_info(root).type != pafs.FileType.Directory:
-        return False
-    return bool(fs.get_file_info(pafs.FileSelector(root)))
+    return bool(fs.list_names(path))
