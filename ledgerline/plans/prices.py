@@ -40,14 +40,13 @@ def valid_price():
 def clean_prices(prices: DataFrame) -> DataFrame:
     """One row per series and day: the valid price with the latest load time.
 
-    The feed is hash-partitioned by series once. That single shuffle serves
-    the per-day reduction here and every later per-series window or monthly
-    aggregate, which all cluster on the series. Rows sharing series, day and
-    load time are copies, so each column's value at the latest load time is
-    that of one row.
+    A keyed aggregation with map-side partial aggregation, so repeated rows
+    and corrections collapse before the shuffle however many copies a day
+    has. Rows sharing series, day and load time are copies, so each column's
+    value at the latest load time is that of one row. Later per-series windows
+    shuffle only these reduced rows, once, by series.
     """
-    by_series = prices.where(valid_price()).repartition("series")
-    return by_series.groupBy("series", "day").agg(
+    return prices.where(valid_price()).groupBy("series", "day").agg(
         F.max_by("price", "loaded_at").alias("price"), F.max_by("volume", "loaded_at").alias("volume"),
         F.max("loaded_at").alias("loaded_at"))
 
