@@ -1,0 +1,22 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a key-only dimension (ids plus a flag) that are safe to broadcast.
+DEFAULT_BROADCAST_ROWS = 5_000_000
+
+
+def broadcast_if_at_most(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
+    otherwise unchanged (the planner then shuffles both sides).
+
+    Counting is one cheap job over an already filtered and projected
+    dimension. Use it where adaptive execution cannot re-plan the join at run
+    time, as in the stream-static joins of a streaming query, so a hot key on
+    the large side never meets a shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

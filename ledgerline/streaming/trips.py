@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.ratios import round_half_up_ratio
 from ledgerline.plans.trips import DEFAULT_RANGE, TRIP_COLUMNS, classify_trip_load, eligible_trips, is_cancelled
+from ledgerline.operators.joins import broadcast_if_at_most
 from ledgerline.sources import store
 from ledgerline.streaming.common import read_landing, run_until_drained, upsert_sink
 
@@ -22,12 +23,17 @@ def daily_counts_stream(trips: DataFrame, users: DataFrame, lo: dt.date = DEFAUL
                         hi: dt.date = DEFAULT_RANGE[1], late_arrival: str = LATE_ARRIVAL) -> DataFrame:
     """Running per-day counts of eligible trips (n with a status, c cancelled).
 
-    The user table is static; eligibility is a stream-static semi join. The
-    watermark on the request day lets Spark drop a day's state once rows for
+    The user table is static; eligibility is a stream-static semi join. Its
+    cleared users are broadcast when their row count is under the checked
+    bound (adaptive skew splitting does not run inside a stream), so the hot
+    client never lands in one shuffle partition. The watermark on the request day lets Spark drop a day's state once rows for
     it can no longer arrive.
     """
     in_range = trips.where(F.col("request_at").between(F.lit(lo), F.lit(hi)))
-    stamped = eligible_trips(in_range, users).withColumn("request_ts", F.col("request_at").cast("timestamp"))
+    cleared = users.where((F.col("banned") == "No") & F.col("role").isin("client", "driver")).select(
+        "user_id", "role", "banned")
+    stamped = eligible_trips(in_range, broadcast_if_at_most(cleared)).withColumn(
+        "request_ts", F.col("request_at").cast("timestamp"))
     return (stamped.withWatermark("request_ts", late_arrival).groupBy("request_ts").agg(
         F.count("status").alias("n"), F.count_if(is_cancelled(F.col("status"))).alias("c")))
 
