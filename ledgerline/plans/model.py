@@ -102,8 +102,11 @@ def cancellation_scores(trips: DataFrame, users: DataFrame, train_before: dt.dat
     features = [f"enc_{k}" for k in ENCODED_KEYS] + ["weekend", "client_known", "driver_known",
                                                      "client_banned", "driver_banned"]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    fitted = LogisticRegression(maxIter=50, regParam=1e-4, labelCol="label").fit(
-        assembler.transform(train).select("features", "label"))
+    fit_input = assembler.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = LogisticRegression(maxIter=50, regParam=1e-4, labelCol="label").fit(fit_input)
+    finally:
+        fit_input.unpersist()
     scored = fitted.transform(assembler.transform(score))
     return scored.select("trip_id", vector_to_array("probability")[1].alias("p_cancel"))
 
