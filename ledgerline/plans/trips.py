@@ -127,7 +127,8 @@ def exclusion_reasons(trips: DataFrame, users: DataFrame) -> DataFrame:
 def arrival_lag_bands(trips: DataFrame) -> DataFrame:
     """Per request day, rows by how long after the request day they arrived."""
     day_us = 86_400 * 1_000_000
-    lag = F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("request_at").cast("timestamp"))
+    # midnight (UTC) of the request day from the day number, whatever the session time zone
+    lag = F.unix_micros(F.col("ingested_at")) - F.unix_date(F.col("request_at")).cast("long") * day_us
     banded = trips.select("request_at", lag.alias("lag"))
     return banded.groupBy("request_at").agg(
         F.count(F.lit(1)).alias("rows"),
