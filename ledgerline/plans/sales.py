@@ -17,10 +17,14 @@ from ledgerline.operators.rollup import distinct_rollup
 from ledgerline.sources.tables import read_table
 
 
-def daily_product_rollup(activities: DataFrame) -> DataFrame:
-    """Per sale day: distinct products (NULL counts as one) and their sorted list."""
+def daily_product_rollup(activities: DataFrame, collation: str | None = None) -> DataFrame:
+    """Per sale day: distinct products (NULL counts as one) and their sorted list.
+
+    Products compare exactly by default; pass a collation such as
+    ``UTF8_LCASE`` to treat case variants as one product.
+    """
     return distinct_rollup(activities, ["sell_date"], "product",
-                           "num_distinct_products_sold", "distinct_products_sold")
+                           "num_distinct_products_sold", "distinct_products_sold", collation=collation)
 
 
 def product_days(activities: DataFrame) -> DataFrame:

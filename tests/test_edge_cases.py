@@ -147,6 +147,16 @@ def test_rollup_sorts_by_code_point(spark):
     assert sales.daily_product_rollup(df).first().distinct_products_sold == "Z, a, a , b"
 
 
+def test_rollup_with_case_insensitive_collation(spark):
+    d = dt.date(2020, 1, 1)
+    df = frame(spark, "activities", [(d, "b"), (d, "Z"), (d, "a")])
+    assert sales.daily_product_rollup(df).first().distinct_products_sold == "Z, a, b"
+    folded = sales.daily_product_rollup(df, collation="UTF8_LCASE").first()
+    assert folded.distinct_products_sold == "a, b, Z"
+    same = frame(spark, "activities", [(d, "Mask"), (d, "mask"), (d, "MASK")])
+    assert sales.daily_product_rollup(same, collation="UTF8_LCASE").first().num_distinct_products_sold == 1
+
+
 # --- sheets
 
 def _sheet(spark, file, rows, sheet="Sheet1"):
