@@ -47,16 +47,22 @@ def test_daily_cancellation_rate_survives_restart(spark, sf001, scratch):
     assert_same_bag(again, spark_rows(trips.cancellation_rate_by_day(all_trips, users)))
 
 
-def test_trip_merge_is_idempotent_across_batches(spark, sf001, scratch):
+def test_trip_merge_resumes_and_ignores_resent_rows(spark, sf001, scratch):
     all_trips = read_table(spark, sf001, "trips")
     users = read_table(spark, sf001, "app_users")
-    landing = f"{scratch}/landing"
-    for part in range(3):
+    landing, clean, quarantine, ckpt = (f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/quarantine",
+                                        f"{scratch}/ckpt")
+    for part in range(2):
         land(all_trips, landing, part, 3, "ingested_at")
+    run_trip_merge(spark, landing, users, clean, quarantine, ckpt)
+    # the rest of the feed, then the whole feed sent again: every row a re-sent trip
+    land(all_trips, landing, 2, 3, "ingested_at")
     land(all_trips, landing, 0, 1, "trip_id", file_no=9)
-    got = run_trip_merge(spark, landing, users, f"{scratch}/clean", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    got = run_trip_merge(spark, landing, users, clean, quarantine, ckpt)
     expected = trips.classify_trip_load(all_trips, users).where("reason IS NULL").drop("reason")
     assert_same_bag(spark_rows(got), spark_rows(expected))
+    again = run_trip_merge(spark, landing, users, clean, quarantine, ckpt)
+    assert_same_bag(spark_rows(again), spark_rows(expected))
 
 
 def test_month_end_prices_with_late_corrections(spark, sf001, scratch):
