@@ -94,3 +94,25 @@ def test_metadata_stream_ignores_stale_and_resent_edits(spark, odd, scratch):
     land(edits, landing, 0, 1, "seq", file_no=9)
     got = run_metadata_apply(spark, landing, cat, f"{scratch}/tables", f"{scratch}/ckpt")
     assert_same_bag(spark_rows(got), spark_rows(apply_field_edits(cat, edits)))
+
+
+def test_incremental_ingest_restarts_and_replaces_changed_files(spark, sf001, scratch):
+    from ledgerline.plans import workbooks
+    from ledgerline.streaming.workbooks import run_incremental_ingest
+    catalog = read_table(spark, sf001, "file_catalog")
+    rows = read_table(spark, sf001, "sheet_rows")
+    older = catalog.withColumn("modified_at", F.col("modified_at") - F.expr("INTERVAL 2 DAYS"))
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/tables", f"{scratch}/ckpt"
+    land(older, landing, 0, 1, "item")
+    first = run_incremental_ingest(spark, landing, rows, out, ckpt)
+    expected = workbooks.ingest_rows(rows, workbooks.selected_files(catalog))
+    assert_same_bag(spark_rows(first), spark_rows(expected))
+    land(catalog, landing, 0, 1, "item", file_no=1)
+    land(catalog, landing, 0, 1, "item", file_no=2)
+    got = run_incremental_ingest(spark, landing, rows, out, ckpt)
+    assert_same_bag(spark_rows(got), spark_rows(expected))
+    from ledgerline.sources import store
+    versions = {r.file: r.modified_at for r in store.read_current(spark, f"{out}/versions").collect()}
+    listed = {r.path: r.modified_at for r in workbooks.selected_files(catalog).withColumnRenamed("file", "path")
+              .collect()}
+    assert versions == listed
