@@ -29,13 +29,22 @@ def upsert_sink(spark: SparkSession, table_path: str, keys: list[str],
     return sink
 
 
-def run_until_drained(query_writer, checkpoint: str, name: str | None = None, timeout_s: int | None = None):
-    """Start ``query_writer`` (a DataStreamWriter) to process everything that
-    has landed, in as many micro-batches as the source allows, then stop."""
-    writer = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run_until_drained(query_writer, checkpoint: str, name: str | None = None, timeout_s: int | None = None,
+                      interval: str | None = None):
+    """Start ``query_writer`` (a DataStreamWriter).
+
+    Without ``interval``: process everything that has landed, in as many
+    micro-batches as the source allows, then stop (a scheduled job). With an
+    ``interval`` such as "1 minute": keep running, one micro-batch per
+    interval, and return the running query for the caller to manage.
+    """
+    writer = query_writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
+    if interval:
+        return query
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
