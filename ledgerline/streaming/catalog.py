@@ -66,7 +66,8 @@ def initial_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def run_metadata_apply(spark: SparkSession, landing: str, catalog: DataFrame, out_dir: str,
-                       checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                       checkpoint: str, files_per_batch: int | None = 1,
+                       interval: str | None = None) -> DataFrame:
     """Apply streamed edits to the catalog; the catalog table starts as
     ``catalog`` and is upserted per item as edits arrive."""
     paths = {"applied": f"{out_dir}/applied_edits", "catalog": f"{out_dir}/file_catalog",
@@ -79,5 +80,7 @@ def run_metadata_apply(spark: SparkSession, landing: str, catalog: DataFrame, ou
     def sink(batch: DataFrame, batch_id: int) -> None:
         apply_edit_batch(spark, batch, base, paths)
 
-    run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint)
+    query = run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint, interval=interval)
+    if interval:
+        return query
     return store.read_current(spark, paths["catalog"], CATALOG_SCHEMA)

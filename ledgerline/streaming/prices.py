@@ -29,9 +29,11 @@ def _shape(batch: DataFrame) -> DataFrame:
 
 
 def run_month_end_prices(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = 1, interval: str | None = None) -> DataFrame:
     stream = month_end_stream(read_landing(spark, landing, "prices", files_per_batch))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         upsert_sink(spark, result_path, ["series", "month"], _shape))
-    run_until_drained(writer, checkpoint)
+    query = run_until_drained(writer, checkpoint, interval=interval)
+    if interval:
+        return query
     return store.read_current(spark, result_path, "series string, month date, last_day date, price double")

@@ -28,10 +28,12 @@ def _shape(batch: DataFrame) -> DataFrame:
 
 
 def run_daily_distinct_products(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
-                                files_per_batch: int | None = 1) -> DataFrame:
+                                files_per_batch: int | None = 1, interval: str | None = None) -> DataFrame:
     stream = daily_products_stream(read_landing(spark, landing, "activities", files_per_batch))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         upsert_sink(spark, result_path, ["sell_date"], _shape))
-    run_until_drained(writer, checkpoint)
+    query = run_until_drained(writer, checkpoint, interval=interval)
+    if interval:
+        return query
     return store.read_current(spark, result_path,
                               "sell_date date, num_distinct_products_sold long, distinct_products_sold string")

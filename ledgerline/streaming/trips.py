@@ -44,12 +44,15 @@ def _rates(batch: DataFrame) -> DataFrame:
 
 
 def run_daily_cancellation_rate(spark: SparkSession, landing: str, users: DataFrame, result_path: str,
-                                checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                                checkpoint: str, files_per_batch: int | None = 1,
+                                interval: str | None = None) -> DataFrame:
     """Consume the landed trips and keep the per-day rate table current."""
     counts = daily_counts_stream(read_landing(spark, landing, "trips", files_per_batch), users)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         upsert_sink(spark, result_path, ["day"], _rates))
-    run_until_drained(writer, checkpoint)
+    query = run_until_drained(writer, checkpoint, interval=interval)
+    if interval:
+        return query
     return store.read_current(spark, result_path, "day date, cancellation_rate double")
 
 
@@ -90,14 +93,17 @@ def merge_trip_batch(spark: SparkSession, batch: DataFrame, batch_id: int, users
 
 
 def run_trip_merge(spark: SparkSession, landing: str, users: DataFrame, table_path: str,
-                   quarantine_path: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                   quarantine_path: str, checkpoint: str, files_per_batch: int | None = 1,
+                   interval: str | None = None) -> DataFrame:
     """Merge every landed batch of trips into the clean trip table."""
     stream = read_landing(spark, landing, "trips", files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_trip_batch(spark, batch, batch_id, users, table_path, quarantine_path)
 
-    run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint)
+    query = run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint, interval=interval)
+    if interval:
+        return query
     return read_clean_trips(spark, table_path)
 
 

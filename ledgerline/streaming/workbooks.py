@@ -44,7 +44,8 @@ def ingest_versions(spark: SparkSession, batch: DataFrame, rows: DataFrame, path
 
 
 def run_incremental_ingest(spark: SparkSession, landing: str, rows: DataFrame, out_dir: str,
-                           checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                           checkpoint: str, files_per_batch: int | None = 1,
+                           interval: str | None = None) -> DataFrame:
     """Keep the staging table current from catalog versions landing in
     ``landing``; ``rows`` holds the decoded sheet rows of the files."""
     paths = {name: f"{out_dir}/{name}" for name in ("staging", "status", "audit", "versions")}
@@ -53,6 +54,8 @@ def run_incremental_ingest(spark: SparkSession, landing: str, rows: DataFrame, o
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_versions(spark, batch, rows, paths)
 
-    run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint)
+    query = run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint, interval=interval)
+    if interval:
+        return query
     schema = "file string, row_idx long, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS[2:])
     return store.read_current(spark, paths["staging"], schema)

@@ -116,3 +116,18 @@ def test_incremental_ingest_restarts_and_replaces_changed_files(spark, sf001, sc
     listed = {r.path: r.modified_at for r in workbooks.selected_files(catalog).withColumnRenamed("file", "path")
               .collect()}
     assert versions == listed
+
+
+def test_stream_keeps_running_with_an_interval(spark, odd, scratch):
+    log = read_table(spark, odd, "activities")
+    landing, result, ckpt = f"{scratch}/landing", f"{scratch}/result", f"{scratch}/ckpt"
+    land(log, landing, 0, 1, "product")
+    query = run_daily_distinct_products(spark, landing, result, ckpt, interval="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from ledgerline.sources import store
+    got = store.read_current(spark, result)
+    assert_same_bag(spark_rows(got), spark_rows(sales.daily_product_rollup(log)))
