@@ -76,3 +76,13 @@ def qualify(path: str) -> str:
     if fs is not None:
         return str(fs.makeQualified(hpath).toString())
     return path if "://" in path else f"file://{path}"
+
+
+def delete_tree(path: str) -> None:
+    """Remove ``path`` and everything under it."""
+    fs, hpath = _hadoop(path)
+    if fs is not None:
+        fs.delete(hpath, True)
+        return
+    afs, apath = _arrow(path)
+    afs.delete_dir(apath)

@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.sources import fs
 
 _PREFIX = "v-"
+_KEEP_VERSIONS = 3
+
+# Versions written by this process; only these may be pruned by it.
+_CREATED: set[str] = set()
 
 
 def _versions(path: str) -> list[str]:
@@ -56,9 +60,28 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
+    _CREATED.add(version)
     return version
 
 
+def prune_own_versions(path: str, keep: int = _KEEP_VERSIONS) -> list[str]:
+    """Remove superseded versions of the table that this process wrote itself,
+    keeping the newest ``keep`` committed versions for readers still on them.
+
+    Versions written by other runs or other writers are never touched.
+    """
+    names = _versions(path)
+    root = path.rstrip("/")
+    removed = []
+    for name in names[:-keep] if keep > 0 else names:
+        version = f"{root}/{name}"
+        if version in _CREATED:
+            fs.delete_tree(version)
+            _CREATED.discard(version)
+            removed.append(version)
+    return removed
+
+
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  replaced_keys: DataFrame | None = None) -> str:
     """Replace the rows whose ``keys`` appear in ``updates`` and add new ones.

@@ -57,6 +57,8 @@ def apply_edit_batch(spark: SparkSession, batch: DataFrame, base_catalog: DataFr
         unknown = (edits.select("item", "field", "value", "seq").distinct()
                    .join(base_catalog.select("item"), "item", "left_anti"))
         store.upsert_table(spark, paths["unknown"], unknown, ["seq"])
+        for table in paths.values():
+            store.prune_own_versions(table)
     finally:
         edits.unpersist()
 

@@ -26,6 +26,7 @@ def upsert_sink(spark: SparkSession, table_path: str, keys: list[str],
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
         store.upsert_table(spark, table_path, rows, keys)
+        store.prune_own_versions(table_path)
     return sink
 
 

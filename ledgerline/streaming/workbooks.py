@@ -39,6 +39,8 @@ def ingest_versions(spark: SparkSession, batch: DataFrame, rows: DataFrame, path
         store.upsert_table(spark, paths["status"], file_column_status(rows, files), ["file"], replaced_keys=keys)
         store.upsert_table(spark, paths["audit"], header_audit_rows(rows, files), ["file"], replaced_keys=keys)
         store.upsert_table(spark, paths["versions"], files.select("file", "modified_at"), ["file"])
+        for table in paths.values():
+            store.prune_own_versions(table)
     finally:
         files.unpersist()
 

@@ -131,3 +131,20 @@ def test_stream_keeps_running_with_an_interval(spark, odd, scratch):
     from ledgerline.sources import store
     got = store.read_current(spark, result)
     assert_same_bag(spark_rows(got), spark_rows(sales.daily_product_rollup(log)))
+
+
+def test_streams_prune_only_their_own_superseded_versions(spark, odd, scratch):
+    from ledgerline.sources import store
+    log = read_table(spark, odd, "activities")
+    landing, result, ckpt = f"{scratch}/landing", f"{scratch}/result", f"{scratch}/ckpt"
+    # a version written by someone else stays
+    foreign = f"{result}/v-000000000000001-feedbeef"
+    spark.createDataFrame([], "sell_date date, num_distinct_products_sold long, distinct_products_sold string"
+                          ).write.parquet(foreign)
+    store._CREATED.discard(foreign)
+    for part in range(6):
+        land(log, landing, part, 6, "product")
+    run_daily_distinct_products(spark, landing, result, ckpt)
+    names = store._versions(result)
+    assert names[0] == "v-000000000000001-feedbeef"
+    assert len(names) == 1 + 3
