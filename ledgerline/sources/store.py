@@ -101,3 +101,22 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
 def folder_has_data(path: str) -> bool:
     """True when ``path`` is an existing folder with at least one entry."""
     return bool(fs.list_names(path))
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace exactly the partitions of ``path`` that ``df`` has rows for.
+
+    A merge keyed by the partition columns then costs the size of ``df``,
+    not of the table: other partitions are not read or rewritten. Each
+    partition is swapped in when the job commits.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a partitioned table with a declared schema (partition columns
+    included), or an empty frame when nothing has been written yet."""
+    if not folder_has_data(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
