@@ -246,3 +246,100 @@ WITH t AS (
 SELECT t.key_kind, t.key, g.first_row, g.rows, t.value AS first_value, g.distinct_values::BIGINT AS distinct_values
 FROM g JOIN t ON t.tag = g.tag AND t.row_idx = g.first_row
 """
+
+_WANTED_LIST_SQL = "[" + ", ".join(f"'{n}'" for n in WANTED) + "]"
+
+HEADER_AUDIT_LONG_SQL = f"""
+WITH h AS ({_HEADER_SQL}),
+c AS (SELECT file, header, {_CLEAN_SQL} AS clean FROM h),
+e AS (SELECT file, header, clean, generate_subscripts(header, 1) AS i FROM c)
+SELECT file, (i - 1)::INTEGER AS position, header[i] AS raw, clean[i] AS clean,
+       COALESCE(list_contains({_WANTED_LIST_SQL}, clean[i]) AND list_position(clean, clean[i]) = i, false) AS wanted
+FROM e
+"""
+
+SHEET_QUALITY_REPORT_SQL = f"""
+WITH h AS ({_HEADER_SQL}),
+d AS (
+  SELECT file, row_idx, list_bool_and(list_transform(cells, lambda c: c IS NULL)) AS blank
+  FROM sheet_rows WHERE sheet = 'Sheet1' AND row_idx > 2
+),
+b AS (SELECT file, COUNT(*) AS data_rows, MIN(row_idx) FILTER (WHERE blank) AS fb FROM d GROUP BY file),
+k AS (
+  SELECT d.file, COUNT(*) AS kept FROM d JOIN b USING (file)
+  WHERE b.fb IS NULL OR d.row_idx <= b.fb + 1 GROUP BY d.file
+)
+SELECT h.file, len(h.header)::INTEGER AS n_columns,
+       CASE WHEN len(h.header) < 30 THEN 'missing' WHEN len(h.header) > 30 THEN 'too_many' ELSE 'ok' END AS status,
+       len(list_filter(h.header, lambda x: x IS NULL))::INTEGER AS null_headers,
+       len(list_filter({_WANTED_LIST_SQL}, lambda w: NOT list_contains({_CLEAN_SQL}, w)))::INTEGER AS missing_wanted,
+       COALESCE(b.data_rows, 0) AS data_rows, b.fb AS first_blank_row, COALESCE(k.kept, 0) AS kept_rows
+FROM h LEFT JOIN b USING (file) LEFT JOIN k USING (file)
+"""
+
+COLUMN_KIND_PROFILE_SQL = f"""
+WITH h AS ({_HEADER_SQL}),
+p AS (
+  SELECT file, w AS "column", list_position(header, w) AS pos
+  FROM h, unnest({_WANTED_LIST_SQL}) AS t(w) WHERE list_position(header, w) > 0
+),
+d AS (SELECT file, row_idx, cells, kinds FROM sheet_rows WHERE sheet = 'Sheet1' AND row_idx > 2)
+SELECT p.file, p."column",
+       COUNT(d.row_idx) FILTER (WHERE d.kinds[p.pos] = 'number') AS number,
+       COUNT(d.row_idx) FILTER (WHERE d.kinds[p.pos] = 'text') AS text,
+       COUNT(d.row_idx) FILTER (WHERE d.kinds[p.pos] = 'boolean') AS boolean,
+       COUNT(d.row_idx) FILTER (WHERE d.kinds[p.pos] = 'date') AS date,
+       COUNT(d.row_idx) FILTER (WHERE d.cells[p.pos] IS NULL) AS empty
+FROM p LEFT JOIN d USING (file) GROUP BY p.file, p."column"
+"""
+
+_INT_TEXT_SQL = r"'^\s*[+-]?[0-9]+(_[0-9]+)*\s*$'"
+_CANON_SQL = r"CAST(CAST(regexp_replace({k}, '[\s_+]', '', 'g') AS HUGEINT) AS VARCHAR)"
+
+LOOKUP_WITH_FALLBACK_SQL = f"""
+WITH h AS ({_HEADER_SQL}),
+d AS (
+  SELECT s.file, s.row_idx,
+         CASE WHEN list_position(h.header, 'Column5') > 0 THEN s.cells[list_position(h.header, 'Column5')] END AS key
+  FROM sheet_rows s LEFT JOIN h USING (file) WHERE s.sheet = 'Sheet1' AND s.row_idx > 2
+),
+t AS (
+  SELECT *, CASE WHEN key IS NULL THEN NULL
+                 WHEN regexp_matches(key, {_INT_TEXT_SQL}) THEN 'n:' || {_CANON_SQL.format(k="key")}
+                 ELSE 't:' || key END AS tag
+  FROM d
+),
+m AS (
+  SELECT row_idx, value, value_kind,
+         CASE WHEN key_kind = 'number' THEN
+                CASE WHEN regexp_matches(key, {_INT_TEXT_SQL}) THEN 'n:' || {_CANON_SQL.format(k="key")}
+                     WHEN TRY_CAST(key AS DOUBLE) = floor(TRY_CAST(key AS DOUBLE))
+                       THEN 'n:' || CAST(CAST(TRY_CAST(key AS DOUBLE) AS HUGEINT) AS VARCHAR) END
+              WHEN key_kind = 'text' THEN 't:' || key END AS tag
+  FROM code_map
+),
+f AS (
+  SELECT tag, value, value_kind FROM (
+    SELECT *, row_number() OVER (PARTITION BY tag ORDER BY row_idx) AS rn FROM m WHERE tag IS NOT NULL)
+  WHERE rn = 1
+),
+j AS (
+  SELECT t.file, t.row_idx, t.key, f.tag AS found, f.value, f.value_kind,
+         COALESCE((f.value_kind = 'boolean' AND f.value = 'FALSE')
+                  OR (f.value_kind = 'number' AND TRY_CAST(f.value AS DOUBLE) = 0), false) AS fallback
+  FROM t LEFT JOIN f USING (tag)
+)
+SELECT file, row_idx, key,
+       CASE WHEN found IS NULL THEN NULL WHEN fallback THEN key ELSE value END AS mapped,
+       CASE WHEN found IS NULL THEN 'no_match' WHEN fallback THEN 'fallback' ELSE 'matched' END AS status
+FROM j
+"""
+
+UNMAPPED_CODES_REPORT_SQL = f"""
+WITH l AS ({LOOKUP_WITH_FALLBACK_SQL})
+SELECT file, COUNT(*) FILTER (WHERE status = 'matched') AS matched,
+       COUNT(*) FILTER (WHERE status = 'fallback') AS fallback,
+       COUNT(*) FILTER (WHERE status = 'no_match') AS no_match,
+       COALESCE(list_sort(list_distinct(list(key) FILTER (WHERE status = 'no_match'))), []) AS unmatched
+FROM l WHERE key IS NOT NULL GROUP BY file
+"""
