@@ -35,3 +35,11 @@ def nightly_sql_reports(spark: SparkSession, base_dir: str, out_dir: str | None
         counts.append(spark.read.parquet(version).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, counts)
+
+
+NIGHTLY_SQL_REPORTS_SQL = f"""
+SELECT 'top_earners_per_department' AS report, (SELECT COUNT(*) FROM ({staff.TOP_EARNERS_PER_DEPARTMENT_SQL})) AS rows
+UNION ALL SELECT 'daily_cancellation_rate', (SELECT COUNT(*) FROM ({trips.DAILY_CANCELLATION_RATE_SQL}))
+UNION ALL SELECT 'buyers_without_orders', (SELECT COUNT(*) FROM ({buyers.BUYERS_WITHOUT_ORDERS_SQL}))
+UNION ALL SELECT 'daily_distinct_products', (SELECT COUNT(*) FROM ({sales.DAILY_DISTINCT_PRODUCTS_SQL}))
+"""

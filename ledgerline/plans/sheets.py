@@ -343,3 +343,17 @@ SELECT file, COUNT(*) FILTER (WHERE status = 'matched') AS matched,
        COALESCE(list_sort(list_distinct(list(key) FILTER (WHERE status = 'no_match'))), []) AS unmatched
 FROM l WHERE key IS NOT NULL GROUP BY file
 """
+
+READ_SHEET_SLICE_SQL = """
+WITH h AS (
+  SELECT file, list_transform(cells, lambda x, i: COALESCE(x, 'Unnamed: ' || (i - 1))) AS named
+  FROM sheet_rows WHERE sheet = 'Sheet1' AND row_idx = 2
+), u AS (
+  SELECT file, list_transform(named, lambda x, i:
+           CASE WHEN len(list_filter(named[1:i - 1], lambda y: y = x)) = 0 THEN x
+                ELSE x || '.' || len(list_filter(named[1:i - 1], lambda y: y = x)) END) AS headers
+  FROM h
+)
+SELECT s.file, s.row_idx, u.headers, s.cells
+FROM sheet_rows s LEFT JOIN u USING (file) WHERE s.sheet = 'Sheet1' AND s.row_idx > 2
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import buyers, sales, staff, trips
+from ledgerline.plans import buyers, reports, sales, staff, trips
 from tests.support import assert_same_bag, duckdb_rows, spark_rows
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (sales.daily_distinct_products, sales.DAILY_DISTINCT_PRODUCTS_SQL),
     (sales.product_sales_days, sales.PRODUCT_SALES_DAYS_SQL),
     (sales.weekly_distinct_products, sales.WEEKLY_DISTINCT_PRODUCTS_SQL),
+    (reports.nightly_sql_reports, reports.NIGHTLY_SQL_REPORTS_SQL),
 ]
 
 
