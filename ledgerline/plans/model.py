@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.trips import TRIP_COLUMNS, VALID_STATUSES
+from ledgerline.session import shared_dir
 from ledgerline.sources.tables import read_tables
 
 TRAIN_BEFORE = dt.date(2024, 1, 1)
@@ -84,13 +85,15 @@ def cancellation_scores(trips: DataFrame, users: DataFrame, train_before: dt.dat
     """Fit on trips requested before ``train_before``; return (trip_id,
     p_cancel) for labelled trips requested in ``score_year``.
 
-    The labelled feature rows are persisted once; every encoding is an
+    The labelled feature rows are written once to the shared checkpoint
+    folder (lineage cut, safe against lost executors); every encoding is an
     aggregation of that base, joined back by key.
     """
+    shared_dir(trips.sparkSession)
     rows = (request_features(labelled_trips(trips), users)
             .where((F.col("request_at") < F.lit(train_before)) | (F.year("request_at") == score_year))
             .withColumn("fold", F.pmod(F.xxhash64("trip_id"), F.lit(FOLDS)))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .checkpoint(eager=True))
     train = rows.where(F.col("request_at") < F.lit(train_before))
     score = rows.where(F.year("request_at") == score_year)
     prior = float(train.agg(F.avg("label")).first()[0])
