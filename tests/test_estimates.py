@@ -64,7 +64,7 @@ def test_return_quantiles_within_rank_bounds(spark, sf001):
             assert lo <= est <= hi
 
 
-def test_top_products_meet_the_contract(spark, odd):
+def test_top_products_within_error_bounds(spark, odd):
     log = read_table(spark, odd, "activities").where("product IS NOT NULL")
     counts = dict(log.groupBy("product").count().collect())
     n = sum(counts.values())
