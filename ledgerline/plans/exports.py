@@ -78,8 +78,10 @@ def catalog_sidecars(catalog: DataFrame) -> DataFrame:
 def write_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every catalog item's metadata sidecar as a file; return the manifest."""
     out_dir = out_dir or dataset_dir(spark, base_dir, "exports", "sidecars")
-    return store_files(catalog_sidecars(read_table(spark, base_dir, "file_catalog")),
-                       f"{out_dir}/files", f"{out_dir}/manifest")
+    # many small files from a small table: spread the writes over all cores
+    sidecars = catalog_sidecars(read_table(spark, base_dir, "file_catalog")).repartition(
+        spark.sparkContext.defaultParallelism, "name")
+    return store_files(sidecars, f"{out_dir}/files", f"{out_dir}/manifest")
 
 
 def publish_edits(manifest: DataFrame, catalog: DataFrame, edits: DataFrame) -> DataFrame:
