@@ -205,7 +205,10 @@ def data_quality(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     has a price (broadcast, one row per day) and anti-joined to the series'
     clean days.
     """
-    per_day = prices.groupBy("series", "day").agg(
+    # series and day are never NULL in the feed; saying so up front gives every
+    # use of the per-day aggregate the same scan, so Spark computes it once
+    keyed = prices.where(F.col("series").isNotNull() & F.col("day").isNotNull())
+    per_day = keyed.groupBy("series", "day").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("loaded_at").alias("loads"),
         F.count_if(F.col("price").isNull()).alias("null_rows"),
         F.count_if(F.col("price") <= 0).alias("nonpos_rows"),
@@ -218,7 +221,7 @@ def data_quality(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         F.min(F.when(F.col("valid_rows") > 0, F.col("day"))).alias("first_day"),
         F.max(F.when(F.col("valid_rows") > 0, F.col("day"))).alias("last_day"))
     clean_days = per_day.where(F.col("valid_rows") > 0).select("series", "day")
-    bench_days = F.broadcast(clean_days.where(F.col("series") == benchmark).select("day"))
+    bench_days = F.broadcast(keyed.where((F.col("series") == benchmark) & valid_price()).select("day").distinct())
     span = summary.where(F.col("first_day").isNotNull()).select(
         "series", F.explode(F.sequence("first_day", "last_day")).alias("day"))
     missing = (span.join(bench_days, "day", "left_semi")
