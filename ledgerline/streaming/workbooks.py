@@ -1,4 +1,10 @@
-"""Incremental workbook ingest driven by a stream of catalog file versions."""
+"""Incremental workbook ingest driven by a stream of catalog file versions.
+
+The staging table is partitioned by file: each micro-batch overwrites only
+the partitions of the files whose new versions it stages, so its cost follows
+the batch, not the table. The small per-file tables (processed versions,
+column-count status, header audit) are versioned and upserted.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.workbooks import (
-    STAGING_COLUMNS, file_column_status, header_audit_rows, ingest_rows, selected_files)
+    STAGING_COLUMNS, file_column_status, header_audit_rows, ingest_rows, merge_staging, read_staging,
+    selected_files)
 from ledgerline.sources import store
 from ledgerline.streaming.common import read_landing, run_until_drained
 
@@ -22,7 +29,8 @@ def newer_versions(batch: DataFrame, processed: DataFrame) -> DataFrame:
         "file", "v.name", "v.item", "v.modified_at")
     seen = processed.select("file", F.col("modified_at").alias("staged_at"))
     fresh = latest.join(seen, "file", "left")
-    return fresh.where(F.col("staged_at").isNull() | (F.col("modified_at") > F.col("staged_at"))).drop("staged_at")
+    newer = F.col("staged_at").isNull() | (F.col("modified_at") > F.col("staged_at"))
+    return fresh.where(newer).drop("staged_at")
 
 
 def ingest_versions(spark: SparkSession, batch: DataFrame, rows: DataFrame, paths: dict) -> None:
@@ -34,13 +42,18 @@ def ingest_versions(spark: SparkSession, batch: DataFrame, rows: DataFrame, path
         if files.isEmpty():
             return
         keys = files.select("file")
-        store.upsert_table(spark, paths["staging"], ingest_rows(rows, files).select(*STAGING_COLUMNS),
-                           ["file"], replaced_keys=keys)
+        staged = ingest_rows(rows, files).select(*STAGING_COLUMNS)
+        # a file whose new version keeps no rows still replaces its old rows:
+        # its partition gets one tombstone row, which readers skip
+        emptied = keys.join(staged.select("file").distinct(), "file", "left_anti").select(
+            "file", *[F.lit(None).cast("long" if c == "row_idx" else "string").alias(c)
+                      for c in STAGING_COLUMNS[1:]])
+        merge_staging(staged.unionByName(emptied), paths["staging"])
         store.upsert_table(spark, paths["status"], file_column_status(rows, files), ["file"], replaced_keys=keys)
         store.upsert_table(spark, paths["audit"], header_audit_rows(rows, files), ["file"], replaced_keys=keys)
         store.upsert_table(spark, paths["versions"], files.select("file", "modified_at"), ["file"])
-        for table in paths.values():
-            store.prune_own_versions(table)
+        for name in ("status", "audit", "versions"):
+            store.prune_own_versions(paths[name])
     finally:
         files.unpersist()
 
@@ -50,7 +63,8 @@ def run_incremental_ingest(spark: SparkSession, landing: str, rows: DataFrame, o
                            interval: str | None = None) -> DataFrame:
     """Keep the staging table current from catalog versions landing in
     ``landing``; ``rows`` holds the decoded sheet rows of the files."""
-    paths = {name: f"{out_dir}/{name}" for name in ("staging", "status", "audit", "versions")}
+    paths = {"staging": f"{out_dir}/staging_by_file", "status": f"{out_dir}/status",
+             "audit": f"{out_dir}/audit", "versions": f"{out_dir}/versions"}
     stream = read_landing(spark, landing, "file_catalog", files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -59,5 +73,9 @@ def run_incremental_ingest(spark: SparkSession, landing: str, rows: DataFrame, o
     query = run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint, interval=interval)
     if interval:
         return query
-    schema = "file string, row_idx long, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS[2:])
-    return store.read_current(spark, paths["staging"], schema)
+    return read_staged_rows(spark, paths["staging"])
+
+
+def read_staged_rows(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The staged rows, without the tombstones of emptied files."""
+    return read_staging(spark, staging_path).where(F.col("row_idx").isNotNull())

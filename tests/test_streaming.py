@@ -148,3 +148,22 @@ def test_streams_prune_only_their_own_superseded_versions(spark, odd, scratch):
     names = store._versions(result)
     assert names[0] == "v-000000000000001-feedbeef"
     assert len(names) == 1 + 3
+
+
+def test_incremental_ingest_drops_rows_of_an_emptied_file(spark, sf001, scratch):
+    from ledgerline.plans import workbooks
+    from ledgerline.streaming.workbooks import run_incremental_ingest
+    catalog = read_table(spark, sf001, "file_catalog")
+    rows = read_table(spark, sf001, "sheet_rows")
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/tables", f"{scratch}/ckpt"
+    older = catalog.withColumn("modified_at", F.col("modified_at") - F.expr("INTERVAL 1 DAY"))
+    land(older, landing, 0, 1, "item")
+    run_incremental_ingest(spark, landing, rows, out, ckpt)
+    emptied = "Inbound/North AB0000000 Rpt.xlsx"
+    # the newer version of one workbook no longer has any rows
+    rows_now = rows.where(F.col("file") != emptied)
+    land(catalog, landing, 0, 1, "item", file_no=1)
+    got = run_incremental_ingest(spark, landing, rows_now, out, ckpt)
+    expected = workbooks.ingest_rows(rows_now, workbooks.selected_files(catalog))
+    assert got.where(F.col("file") == emptied).count() == 0
+    assert_same_bag(spark_rows(got), spark_rows(expected))
