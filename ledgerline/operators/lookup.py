@@ -23,9 +23,17 @@ def first_mapping(mapping: DataFrame) -> DataFrame:
     return first.withColumn("m_found", F.lit(True))
 
 
+class UnmappedCodeError(LookupError):
+    """Raised by a strict lookup when a code has no mapping row."""
+
+
 def lookup_codes(codes: DataFrame, mapping: DataFrame, code_col: str = "key",
-                 mapped_col: str = "mapped", status_col: str = "status") -> DataFrame:
-    """Add the mapped label and a status (matched, fallback, no_match) per code."""
+                 mapped_col: str = "mapped", status_col: str = "status", strict: bool = False) -> DataFrame:
+    """Add the mapped label and a status (matched, fallback, no_match) per code.
+
+    With ``strict`` the lookup is checked at once (one job that stops at the
+    first unmatched code) and raises ``UnmappedCodeError`` naming it.
+    """
     firsts = first_mapping(mapping)
     joined = codes.withColumn("tag", code_tag(F.col(code_col))).join(firsts, "tag", "left")
     is_false = (F.col("m_kind") == "boolean") & (F.col("m_value") == "FALSE")
@@ -34,8 +42,13 @@ def lookup_codes(codes: DataFrame, mapping: DataFrame, code_col: str = "key",
     found = F.col("m_found").isNotNull()
     mapped = F.when(~found, F.lit(None).cast("string")).when(fallback, F.col(code_col)).otherwise(F.col("m_value"))
     status = F.when(~found, "no_match").when(fallback, "fallback").otherwise("matched")
-    return (joined.withColumn(mapped_col, mapped).withColumn(status_col, status)
-            .drop("tag", "m_value", "m_kind", "m_found"))
+    out = (joined.withColumn(mapped_col, mapped).withColumn(status_col, status)
+           .drop("tag", "m_value", "m_kind", "m_found"))
+    if strict:
+        missing = out.where(F.col(status_col) == "no_match").select(code_col).limit(1).collect()
+        if missing:
+            raise UnmappedCodeError(f"no mapping for code {missing[0][0]!r}")
+    return out
 
 
 def mapping_conflicts(mapping: DataFrame) -> DataFrame:

@@ -308,3 +308,22 @@ def test_drawdown_reports_earliest_trough(spark):
     assert got.max_drawdown == pytest.approx(0.2) and got.trough_day == days[1]
     flat = prices.drawdowns(prices.clean_prices(_prices(spark, list(zip(days, [1.0, 2.0, 3.0, 4.0, 5.0])))))
     assert flat.first().max_drawdown == 0.0 and flat.first().trough_day == days[0]
+
+
+def test_typed_frame_header_cleaning_and_selection(spark):
+    from ledgerline.operators.frames import clean_column_names, select_existing
+    df = spark.createDataFrame([(1, 2, 3, 4)], ["Qty#", "a # b", "a#####b", "Qty "])
+    cleaned = clean_column_names(df)
+    assert cleaned.columns == ["Qty ", "a b", "a  b"]
+    assert tuple(cleaned.first()) == (1, 2, 3)
+    typed = spark.createDataFrame([(1, 2, 3)], ["c", "a", "x"])
+    assert select_existing(typed, ["a", "b", "c"]).columns == ["a", "c"]
+
+
+def test_strict_lookup_raises_on_unmapped_code(spark):
+    from ledgerline.operators.lookup import UnmappedCodeError
+    mapping = frame(spark, "code_map", [(0, "7", "number", "x", "text")])
+    codes = spark.createDataFrame([("7",), ("q",)], "key string")
+    with pytest.raises(UnmappedCodeError):
+        lookup_codes(codes, mapping, strict=True)
+    assert lookup_codes(codes.where("key = '7'"), mapping, strict=True).first().mapped == "x"
