@@ -194,6 +194,27 @@ def return_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[2].alias("p95"))
 
 
+def gap_days(prices: DataFrame, clean_days: DataFrame, spans: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """(series, day) for each day inside a series' clean span (first_day to
+    last_day) on which the benchmark has a clean price and the series has
+    none. Each span is expanded into its calendar days (bounded by the feed's
+    date range), kept where the benchmark has a price (broadcast: one row per
+    trading day) and anti-joined to the series' clean days."""
+    # One row per trading day: bounded by the feed's date range.
+    bench_days = F.broadcast(prices.where((F.col("series") == benchmark) & valid_price())
+                             .select("day").distinct())
+    calendar = spans.select("series", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return (calendar.join(bench_days, "day", "left_semi")
+            .join(clean_days, ["series", "day"], "left_anti").select("series", "day"))
+
+
+def price_gaps(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """The individual days behind ``missing_days`` of the quality report."""
+    clean = clean_prices(prices)
+    spans = clean.groupBy("series").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return gap_days(prices, clean.select("series", "day"), spans, benchmark)
+
+
 def data_quality(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Per series: repeated, corrected, invalid and missing rows of the feed.
 
@@ -221,12 +242,9 @@ def data_quality(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         F.min(F.when(F.col("valid_rows") > 0, F.col("day"))).alias("first_day"),
         F.max(F.when(F.col("valid_rows") > 0, F.col("day"))).alias("last_day"))
     clean_days = per_day.where(F.col("valid_rows") > 0).select("series", "day")
-    bench_days = F.broadcast(keyed.where((F.col("series") == benchmark) & valid_price()).select("day").distinct())
-    span = summary.where(F.col("first_day").isNotNull()).select(
-        "series", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    missing = (span.join(bench_days, "day", "left_semi")
-               .join(clean_days, ["series", "day"], "left_anti")
-               .groupBy("series").agg(F.count(F.lit(1)).alias("missing_days")))
+    spans = summary.where(F.col("first_day").isNotNull()).select("series", "first_day", "last_day")
+    missing = gap_days(keyed, clean_days, spans, benchmark).groupBy("series").agg(
+        F.count(F.lit(1)).alias("missing_days"))
     return summary.join(missing, "series", "left").select(
         "series", F.col("rows").cast("long"),
         (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeat_rows"),
@@ -334,6 +352,10 @@ def monthly_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_report(_clean(spark, base_dir))
 
 
+def price_gap_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_gaps(read_table(spark, base_dir, "prices"))
+
+
 def price_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return data_quality(read_table(spark, base_dir, "prices"))
 
@@ -485,3 +507,11 @@ SELECT r.series, r.month, r.last_day, r.price, r.month_return, r.prior_end_retur
        r.return_3m, r.return_6m, r.return_12m
 FROM r LEFT JOIN (SELECT month, month_return FROM r WHERE series = 'IDX-BROAD') b ON b.month = r.month
 """
+
+PRICE_GAP_DAYS_SQL = f"""
+WITH c AS ({CLEAN_PRICES_SQL}),
+r AS (SELECT series, MIN(day) AS first_day, MAX(day) AS last_day FROM c GROUP BY series)
+SELECT r.series, b.day
+FROM r JOIN c b ON b.series = 'IDX-BROAD' AND b.day BETWEEN r.first_day AND r.last_day
+WHERE NOT EXISTS (SELECT 1 FROM c x WHERE x.series = r.series AND x.day = b.day)
+"""

@@ -19,6 +19,7 @@ CASES = [
     (prices.monthly_return_ranking, prices.MONTHLY_RETURN_RANKING_SQL),
     (prices.price_data_quality, prices.PRICE_DATA_QUALITY_SQL),
     (prices.monthly_stock_report, prices.MONTHLY_STOCK_REPORT_SQL),
+    (prices.price_gap_days, prices.PRICE_GAP_DAYS_SQL),
 ]
 
 
