@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.fieldmaps import apply_field_edits
+from ledgerline.operators.lookup import lookup_codes
 from ledgerline.operators.sheets import SKIPROWS, data_rows, header_rows
-from ledgerline.plans.sheets import kind_profile
+from ledgerline.plans.sheets import KEY_COLUMN, WANTED, kind_profile
+from ledgerline.plans.workbooks import selected_files, stage_ingest
 from ledgerline.session import dataset_dir
+from ledgerline.sources import store
 from ledgerline.sources.files import write_files as store_files
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, read_tables
 from ledgerline.sources.workbooks import export_blocks, sheet_block
 
 PROFILE_HEADER = ["column", "number", "text", "boolean", "date", "empty"]
@@ -100,9 +104,6 @@ def publish_edits(manifest: DataFrame, catalog: DataFrame, edits: DataFrame) ->
 def enriched_blocks(staged: DataFrame, mapping: DataFrame) -> DataFrame:
     """Staged rows with the Column5 code mapped, laid out as one Sheet1 block
     per file: header at row 0, data rows keeping their spacing."""
-    from ledgerline.operators.lookup import lookup_codes
-    from ledgerline.plans.sheets import KEY_COLUMN, WANTED
-
     looked_up = lookup_codes(staged.withColumn("key", F.col(KEY_COLUMN)), mapping)
     names = [*WANTED, f"{KEY_COLUMN} mapped", f"{KEY_COLUMN} status"]
     cells = F.array(*[F.col(n) for n in WANTED], F.col("mapped"), F.col("status"))
@@ -121,11 +122,6 @@ def workbook_enrich_publish(spark: SparkSession, base_dir: str, out_dir: str | N
     Returns the published files: item, name, path, bytes and the item's new
     Status.
     """
-    from ledgerline.operators.fieldmaps import apply_field_edits
-    from ledgerline.plans.workbooks import selected_files, stage_ingest
-    from ledgerline.sources import store
-    from ledgerline.sources.tables import read_tables
-
     out_dir = out_dir or dataset_dir(spark, base_dir, "publish")
     catalog, rows, mapping, edits = read_tables(spark, base_dir, "file_catalog", "sheet_rows", "code_map",
                                                 "metadata_updates")
