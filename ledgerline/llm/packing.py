@@ -29,7 +29,7 @@ GRAIN = 16
 END = 2
 WORDS = re.compile("[^ \t-\r]+")
 #: Words whose ids a worker remembers before it starts anew.
-MEMO = 1_000_000
+MEMO = 1_500_000
 
 
 class Tokens:
@@ -55,14 +55,29 @@ class Tokens:
         if any(s in text for s in self.special):
             return self._encode([text])[0]
         words = WORDS.findall(text)
-        new = list({w for w in words if w not in self.memo})
-        if new:
-            if len(self.memo) + len(new) > MEMO:
+        if new := {w for w in words if w not in self.memo}:
+            if len(self.memo) + 2 * len(new) > MEMO:
                 self.memo.clear()
-                new = list(set(words))
-            self.memo.update(zip(new, self._encode(new)))
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self.memo.__getitem__, words))
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``. The tokenizer ignores case and splits
+        stops and commas from a letter or digit before them, so most words only
+        vary a plainer one, which is encoded once."""
+        plain = {}
+        for word in words:
+            stem = word.rstrip(".,")
+            if stem and stem[-1].isalnum():
+                plain[word] = stem.lower() if stem.isascii() else stem, word[len(stem):]
+            else:
+                plain[word] = word, ""
+        new = [w for w in {part for parts in plain.values() for part in parts} if w and w not in self.memo]
+        self.memo.update(zip(new, self._encode(new)))
+        self.memo[""] = b""
+        self.memo.update((word, self.memo[stem] + self.memo[end]) for word, (stem, end) in plain.items())
+
 
 _LOADED: dict[str, Tokens] = {}
 
