@@ -11,10 +11,10 @@ import re
 from collections.abc import Iterator
 
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import map_rows, read
+from ledgerline.llm.tables import map_rows, materialize, read
 
 #: Words that a run of sentences has at least.
 LEAST_WORDS = 25
@@ -67,9 +67,13 @@ def remove_repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     passages at the same places and keep or lose them together.
     """
     texts = docs.select("doc_id", "text")
-    runs = map_rows(texts.where("doc_id IS NOT NULL"), _runs(least_words), "digest binary, doc_id long, first int, end int", 20_000)
-    places = Window.partitionBy("digest").orderBy("doc_id", "first")
-    later = (runs.withColumn("place", F.dense_rank().over(places)).where("place > 1")
+    runs = materialize(map_rows(texts.where("doc_id IS NOT NULL"), _runs(least_words),
+                                "digest binary, doc_id long, first int, end int", 20_000), "sentence-runs")
+    # Written before the join, which can then split the rows of a hot run.
+    repeated = materialize(runs.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("place"),
+                                                      F.max(F.struct("doc_id", "first")).alias("last_place"))
+                           .where("place <> last_place").select("digest", "place"), "repeated-runs")
+    later = (runs.join(repeated, "digest").where("struct(doc_id, first) <> place")
              .groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("runs")))
     return map_rows(texts.join(later, "doc_id", "left"), _without,
                     "doc_id long, text string, n_sentences int, n_removed int", 200)
