@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import map_rows, read
+from ledgerline.llm.tables import hashed_share, map_rows, read
 from ledgerline.llm.words import WordHasher, windows
 
 #: Usual wording of the notices of each family.
@@ -157,13 +157,12 @@ def find_licences(docs: DataFrame, limit: int = UNKNOWN_ROWS) -> DataFrame:
     points, licence family, probability, and the share of the paragraph's words
     and word pairs that the family's wording holds. Paragraphs are lines; NULL
     and empty texts have none. The unknown class is learned from one line each
-    of at most ``limit`` documents, those first in hash order.
+    of at most ``limit`` documents, chosen by their hash.
     """
     lines = F.split("text", "\n")
-    sample = (docs.where("text IS NOT NULL").select(F.xxhash64("doc_id", "text").alias("order"), F.substring(
-        F.element_at(lines, F.pmod(F.xxhash64("doc_id"), F.size(lines)).cast("int") + 1), 1, 2000).alias("line"))
-        .orderBy("order").limit(limit))
-    model = docs.sparkSession.sparkContext.broadcast(train([r.line for r in sample.collect()]))
+    sample = hashed_share(docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text"), F.col("doc_id"), limit).select(
+        F.substring(F.element_at(lines, F.pmod(F.xxhash64("doc_id"), F.size(lines)).cast("int") + 1), 1, 2000).alias("line"))
+    model = docs.sparkSession.sparkContext.broadcast(train(sorted(r.line for r in sample.collect())))
 
     def run(rows: Iterator[dict]) -> Iterator[tuple]:
         hashed = WordHasher(marks="space")

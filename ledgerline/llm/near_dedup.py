@@ -215,6 +215,7 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     members = pairs.unionByName(pairs.select("hub", F.col("hub").alias("member")).distinct())
     sized = members.join(classes.select(F.col("doc_id").alias("member"), "n_shingles"), "member")
     blocks = sized.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = materialize(blocks, "hub-blocks")  # so that the join can split the rows of a hot hub
     # Each pair of blocks of a hub's documents is one comparison.
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     placed = (members.join(blocks, "hub").withColumn("own", own)

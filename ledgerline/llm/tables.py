@@ -60,13 +60,22 @@ def to_arrow(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def hashed_share(rows: DataFrame, key, limit: int) -> DataFrame:
+    """All of ``rows``, or, if there are more than ``limit``, about that many:
+    those whose ``key`` hashes low. Which ones doesn't depend on their order."""
+    n = rows.count()
+    if n <= limit:
+        return rows
+    steps = 1 << 40
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(steps)) < int(0.95 * limit / n * steps)).limit(limit)
+
+
 def labelled_sample(labels: DataFrame, column: str, keep, limit: int) -> DataFrame:
-    """At most ``limit`` labelled documents as (doc_id, label), those first in
-    hash order among the rows where ``keep`` holds; NULL labels are left out.
-    The bound makes the result safe to broadcast."""
+    """At most ``limit`` labelled documents as (doc_id, label) among the rows
+    where ``keep`` holds; NULL labels are left out. The bound makes the result
+    safe to broadcast."""
     known = labels.where(keep & F.col(column).isNotNull() & F.col("doc_id").isNotNull())
-    return (known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    return hashed_share(known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label")), F.col("doc_id"), limit)
 
 
 def fold_of(doc_id, folds: int):
