@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.fieldmaps import apply_edit_map
 from ledgerline.sources import store
-from ledgerline.streaming.common import read_landing, run_until_drained
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained
 
 APPLIED_SCHEMA = "item string, field string, seq long, value string, seqs array<long>"
 CATALOG_SCHEMA = "item string, fields map<string,string>, edits long"
@@ -68,7 +68,7 @@ def initial_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def run_metadata_apply(spark: SparkSession, landing: str, catalog: DataFrame, out_dir: str,
-                       checkpoint: str, files_per_batch: int | None = 1,
+                       checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH,
                        interval: str | None = None) -> DataFrame:
     """Apply streamed edits to the catalog; the catalog table starts as
     ``catalog`` and is upserted per item as edits arrive."""

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.sources import store
 from ledgerline.sources.tables import SCHEMAS
 
+# Landed files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
-def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
+
+def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files landing in ``folder``, oldest first, with the
     declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import month_start
 from ledgerline.plans.prices import valid_price
 from ledgerline.sources import store
-from ledgerline.streaming.common import read_landing, run_until_drained, upsert_sink
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained, upsert_sink
 
 
 def month_end_stream(prices: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def _shape(batch: DataFrame) -> DataFrame:
 
 
 def run_month_end_prices(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
-                         files_per_batch: int | None = 1, interval: str | None = None) -> DataFrame:
+                         files_per_batch: int | None = FILES_PER_BATCH, interval: str | None = None) -> DataFrame:
     stream = month_end_stream(read_landing(spark, landing, "prices", files_per_batch))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         upsert_sink(spark, result_path, ["series", "month"], _shape))

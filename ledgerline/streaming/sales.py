@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources import store
-from ledgerline.streaming.common import read_landing, run_until_drained, upsert_sink
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained, upsert_sink
 
 
 def daily_products_stream(activities: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _shape(batch: DataFrame) -> DataFrame:
 
 
 def run_daily_distinct_products(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
-                                files_per_batch: int | None = 1, interval: str | None = None) -> DataFrame:
+                                files_per_batch: int | None = FILES_PER_BATCH, interval: str | None = None) -> DataFrame:
     stream = daily_products_stream(read_landing(spark, landing, "activities", files_per_batch))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         upsert_sink(spark, result_path, ["sell_date"], _shape))

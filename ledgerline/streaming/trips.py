@@ -10,50 +10,43 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.ratios import round_half_up_ratio
 from ledgerline.plans.trips import DEFAULT_RANGE, TRIP_COLUMNS, classify_trip_load, eligible_trips, is_cancelled
-from ledgerline.operators.joins import broadcast_if_at_most
 from ledgerline.sources import store
-from ledgerline.streaming.common import read_landing, run_until_drained, upsert_sink
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained
 
-# Trips land at most about 90 days after their request day; state for a day
-# is kept until no row for it can still arrive.
-LATE_ARRIVAL = "92 days"
+def count_trip_batch(batch: DataFrame, batch_id: int, users: DataFrame, counts_path: str,
+                     lo: dt.date = DEFAULT_RANGE[0], hi: dt.date = DEFAULT_RANGE[1]) -> None:
+    """Write one batch's counts of eligible trips per request day (n with a
+    status, c cancelled) under the batch's id.
 
-
-def daily_counts_stream(trips: DataFrame, users: DataFrame, lo: dt.date = DEFAULT_RANGE[0],
-                        hi: dt.date = DEFAULT_RANGE[1], late_arrival: str = LATE_ARRIVAL) -> DataFrame:
-    """Running per-day counts of eligible trips (n with a status, c cancelled).
-
-    The user table is static; eligibility is a stream-static semi join. Its
-    cleared users are broadcast when their row count is under the checked
-    bound (adaptive skew splitting does not run inside a stream), so the hot
-    client never lands in one shuffle partition. The watermark on the request day lets Spark drop a day's state once rows for
-    it can no longer arrive.
+    A replayed batch replaces its own counts and no other's. No state is kept
+    between batches, so a trip counts however late it lands.
     """
-    in_range = trips.where(F.col("request_at").between(F.lit(lo), F.lit(hi)))
-    cleared = users.where((F.col("banned") == "No") & F.col("role").isin("client", "driver")).select(
-        "user_id", "role", "banned")
-    stamped = eligible_trips(in_range, broadcast_if_at_most(cleared)).withColumn(
-        "request_ts", F.col("request_at").cast("timestamp"))
-    return (stamped.withWatermark("request_ts", late_arrival).groupBy("request_ts").agg(
-        F.count("status").alias("n"), F.count_if(is_cancelled(F.col("status"))).alias("c")))
+    in_range = batch.where(F.col("request_at").between(F.lit(lo), F.lit(hi)))
+    counts = eligible_trips(in_range, users).groupBy("request_at").agg(
+        F.count("status").alias("n"), F.count_if(is_cancelled(F.col("status"))).alias("c"))
+    (counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts_path))
 
 
-def _rates(batch: DataFrame) -> DataFrame:
-    return batch.select(F.col("request_ts").cast("date").alias("day"),
-                        round_half_up_ratio(F.col("c"), F.col("n")).alias("cancellation_rate"))
+def read_cancellation_rates(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The rate per day over all batches counted so far."""
+    counts = store.read_partitioned(spark, counts_path, "request_at date, n long, c long, batch_id long")
+    return counts.groupBy(F.col("request_at").alias("day")).agg(
+        round_half_up_ratio(F.sum("c"), F.sum("n")).alias("cancellation_rate"))
 
 
-def run_daily_cancellation_rate(spark: SparkSession, landing: str, users: DataFrame, result_path: str,
-                                checkpoint: str, files_per_batch: int | None = 1,
+def run_daily_cancellation_rate(spark: SparkSession, landing: str, users: DataFrame, counts_path: str,
+                                checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH,
                                 interval: str | None = None) -> DataFrame:
-    """Consume the landed trips and keep the per-day rate table current."""
-    counts = daily_counts_stream(read_landing(spark, landing, "trips", files_per_batch), users)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        upsert_sink(spark, result_path, ["day"], _rates))
-    query = run_until_drained(writer, checkpoint, interval=interval)
+    """Consume the landed trips and keep the counts behind the daily rate current."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        count_trip_batch(batch, batch_id, users, counts_path)
+
+    stream = read_landing(spark, landing, "trips", files_per_batch)
+    query = run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint, interval=interval)
     if interval:
         return query
-    return store.read_current(spark, result_path, "day date, cancellation_rate double")
+    return read_cancellation_rates(spark, counts_path)
 
 
 def _month(col):
@@ -93,7 +86,7 @@ def merge_trip_batch(spark: SparkSession, batch: DataFrame, batch_id: int, users
 
 
 def run_trip_merge(spark: SparkSession, landing: str, users: DataFrame, table_path: str,
-                   quarantine_path: str, checkpoint: str, files_per_batch: int | None = 1,
+                   quarantine_path: str, checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH,
                    interval: str | None = None) -> DataFrame:
     """Merge every landed batch of trips into the clean trip table."""
     stream = read_landing(spark, landing, "trips", files_per_batch)

@@ -16,7 +16,7 @@ from ledgerline.plans.workbooks import (
     STAGING_COLUMNS, file_column_status, header_audit_rows, ingest_rows, merge_staging, read_staging,
     selected_files)
 from ledgerline.sources import store
-from ledgerline.streaming.common import read_landing, run_until_drained
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained
 
 VERSIONS_SCHEMA = "file string, modified_at timestamp"
 
@@ -59,7 +59,7 @@ def ingest_versions(spark: SparkSession, batch: DataFrame, rows: DataFrame, path
 
 
 def run_incremental_ingest(spark: SparkSession, landing: str, rows: DataFrame, out_dir: str,
-                           checkpoint: str, files_per_batch: int | None = 1,
+                           checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH,
                            interval: str | None = None) -> DataFrame:
     """Keep the staging table current from catalog versions landing in
     ``landing``; ``rows`` holds the decoded sheet rows of the files."""

@@ -36,18 +36,3 @@ def test_prune_keeps_newest_and_foreign_versions(spark, scratch):
     names = store._versions(path)
     assert names[0] == "v-000000000000001-0000abcd" and len(names) == 3
     assert store.read_current(spark, path).first().k == 4
-
-
-def test_checked_broadcast_only_under_its_bound(spark):
-    from ledgerline.operators.joins import broadcast_if_at_most
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(broadcast_if_at_most(small, max_rows=10), "k")
-        plain = big.join(broadcast_if_at_most(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
-        assert hinted.count() == plain.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -47,6 +47,17 @@ def test_daily_cancellation_rate_survives_restart(spark, sf001, scratch):
     assert_same_bag(again, spark_rows(trips.cancellation_rate_by_day(all_trips, users)))
 
 
+def test_daily_cancellation_rate_counts_trips_in_any_order(spark, sf001, scratch):
+    all_trips = read_table(spark, sf001, "trips")
+    users = read_table(spark, sf001, "app_users")
+    landing = f"{scratch}/landing"
+    newest = F.col("request_at") >= F.lit(dt.date(2023, 1, 1))
+    land(all_trips.where(newest), landing, 0, 1, "trip_id", file_no=0)
+    land(all_trips.where(~newest), landing, 0, 1, "trip_id", file_no=1)
+    got = run_daily_cancellation_rate(spark, landing, users, f"{scratch}/result", f"{scratch}/ckpt", files_per_batch=1)
+    assert_same_bag(spark_rows(got), spark_rows(trips.cancellation_rate_by_day(all_trips, users)))
+
+
 def test_trip_merge_resumes_and_ignores_resent_rows(spark, sf001, scratch):
     all_trips = read_table(spark, sf001, "trips")
     users = read_table(spark, sf001, "app_users")
@@ -144,7 +155,7 @@ def test_streams_prune_only_their_own_superseded_versions(spark, odd, scratch):
     store._CREATED.discard(foreign)
     for part in range(6):
         land(log, landing, part, 6, "product")
-    run_daily_distinct_products(spark, landing, result, ckpt)
+    run_daily_distinct_products(spark, landing, result, ckpt, files_per_batch=1)
     names = store._versions(result)
     assert names[0] == "v-000000000000001-feedbeef"
     assert len(names) == 1 + 3
