@@ -162,12 +162,14 @@ def volatility(clean: DataFrame) -> DataFrame:
 
 
 def correlation_with_benchmark(clean: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """Per other series, the days on which both have a return and the returns'
+    correlation, NULL where it isn't defined. A series with one clean day has none."""
     rets = daily_returns(clean)
     # One row per trading day: bounded by the feed's date range.
     bench = F.broadcast(rets.where(F.col("series") == benchmark).select(
         "day", F.col("ret").alias("bret")))
     others = rets.where(F.col("series") != benchmark)
-    series = others.select("series").distinct()
+    series = clean.where(F.col("series") != benchmark).select("series").distinct()
     paired = others.join(bench, "day").groupBy("series").agg(
         F.count(F.lit(1)).alias("n_days"), F.corr("ret", "bret").alias("c"),
         F.var_samp("ret").alias("vx"), F.var_samp("bret").alias("vy"))
@@ -442,7 +444,7 @@ FROM ({_DAILY_RETURNS_SQL}) r GROUP BY 1, 2
 
 BENCHMARK_CORRELATION_SQL = f"""
 WITH r AS ({_DAILY_RETURNS_SQL}), b AS (SELECT day, ret AS bret FROM r WHERE series = 'IDX-BROAD'),
-s AS (SELECT DISTINCT series FROM r WHERE series <> 'IDX-BROAD'),
+s AS (SELECT DISTINCT series FROM ({CLEAN_PRICES_SQL}) WHERE series <> 'IDX-BROAD'),
 p AS (
   SELECT r.series, COUNT(*) AS n_days, CORR(r.ret, b.bret) AS c,
          VAR_SAMP(r.ret) AS vx, VAR_SAMP(b.bret) AS vy

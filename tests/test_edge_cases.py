@@ -327,3 +327,10 @@ def test_strict_lookup_raises_on_unmapped_code(spark):
     with pytest.raises(UnmappedCodeError):
         lookup_codes(codes, mapping, strict=True)
     assert lookup_codes(codes.where("key = '7'"), mapping, strict=True).first().mapped == "x"
+
+
+def test_correlation_lists_a_series_with_one_day(spark):
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4)]
+    rows = [("IDX-BROAD", d, 100.0 + i * i) for i, d in enumerate(days)] + [("ONEDY", days[1], 5.0)]
+    clean = spark.createDataFrame(rows, "series string, day date, price double")
+    assert [tuple(r) for r in prices.correlation_with_benchmark(clean).collect()] == [("ONEDY", 0, None)]
