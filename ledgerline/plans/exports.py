@@ -26,9 +26,10 @@ PROFILE_HEADER = ["column", "number", "text", "boolean", "date", "empty"]
 
 def header_and_data_blocks(rows: DataFrame, start_row: int = 0, skiprows: int = SKIPROWS) -> DataFrame:
     """Per file, one Sheet1 block: the header names at ``start_row`` and the
-    data rows below it in their original order and spacing."""
+    data rows below it in their original order and spacing. A sheet without
+    data rows gives its header alone."""
     headers = header_rows(rows, skiprows=skiprows)
-    data = data_rows(rows, skiprows=skiprows).join(headers, "file")
+    data = headers.join(data_rows(rows, skiprows=skiprows), "file", "left").withColumn("sheet", F.lit("Sheet1"))
     return sheet_block(data.withColumn("row_idx", F.col("row_idx") - (skiprows + 1)),
                        start_row=start_row, header=F.col("header"))
 
