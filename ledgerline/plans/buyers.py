@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.absence import not_exists, not_in
-from ledgerline.sources.tables import read_tables
+from ledgerline.sources.tables import read_table, read_tables
 
 
 def names_without_orders(buyers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -82,3 +82,34 @@ SELECT b.buyer_id, b.name, COUNT(o.order_id) AS orders, MIN(o.ordered_at) AS fir
 FROM buyers b LEFT JOIN buyer_orders o ON o.buyer_id = b.buyer_id
 GROUP BY b.buyer_id, b.name
 """
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and number of months after it, how many of the
+    cohort's buyers ordered. Orders without a buyer are left out."""
+    months = (orders.where("buyer_id IS NOT NULL")
+              .select("buyer_id", F.trunc("ordered_at", "month").alias("month")).distinct())
+    first = months.groupBy("buyer_id").agg(F.min("month").alias("cohort"))
+    active = months.join(first, "buyer_id").groupBy(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("active_buyers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort").select(
+        "cohort", "months_later", "cohort_size", "active_buyers",
+        (F.col("active_buyers") / F.col("cohort_size")).alias("retention"))
+
+
+def buyer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many buyers of each first-order month order again later."""
+    return cohort_retention(read_table(spark, base_dir, "buyer_orders"))
+
+
+BUYER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT buyer_id, date_trunc('month', ordered_at AT TIME ZONE 'UTC')::DATE AS month
+           FROM buyer_orders WHERE buyer_id IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY buyer_id) AS cohort FROM m),
+s AS (SELECT cohort, count(DISTINCT buyer_id) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort, date_diff('month', c.cohort, month)::INT AS months_later, cohort_size, count(*) AS active_buyers,
+       count(*) / cohort_size::DOUBLE AS retention
+FROM c JOIN s ON s.cohort = c.cohort GROUP BY 1, 2, 3
+"""

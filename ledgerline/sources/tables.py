@@ -34,6 +34,9 @@ SCHEMAS: dict[str, T.StructType] = {
                         ("value_kind", _S)),
     "prices": _schema(("series", _S), ("day", _D), ("price", _DBL), ("volume", _L),
                       ("loaded_at", _TS)),
+    "campaigns": _schema(("campaign_id", _L), ("name", _S), ("starts_on", _D)),
+    "campaign_daily": _schema(("result_id", _L), ("campaign_id", _L), ("channel", _S), ("day", _D),
+                              ("spend_cents", _L), ("clicks", _L), ("conversions", _L)),
 }
 
 
