@@ -2,87 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerline.operators.fieldmaps import apply_edit_map
+from ledgerline.operators.fieldmaps import apply_field_edits, unknown_item_edits
 from ledgerline.sources import store
-from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained
+from ledgerline.sources.batches import BatchTable
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained, write_batches
 
-APPLIED_SCHEMA = "item string, field string, seq long, value string, seqs array<long>"
-CATALOG_SCHEMA = "item string, fields map<string,string>, edits long"
-UNKNOWN_SCHEMA = "item string, field string, value string, seq long"
 
+def distinct_edits(edits: DataFrame) -> DataFrame:
+    return edits.select("item", "field", "value", "seq").distinct()
 
-def batch_field_states(edits: DataFrame) -> DataFrame:
-    """Per item and field in a batch of edits: the largest sequence number,
-    its value and the distinct sequence numbers."""
-    return edits.groupBy("item", "field").agg(
-        F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"),
-        F.array_sort(F.collect_set("seq")).alias("seqs"))
 
+def edits_table(spark: SparkSession, path: str) -> BatchTable:
+    """The edits consumed so far, each once however often it was sent."""
+    return BatchTable(spark, path, "item string, field string, value string, seq long", distinct_edits)
 
-def merge_field_states(current: DataFrame, batch_states: DataFrame) -> DataFrame:
-    """Combine stored (item, field) states with a batch's: the larger sequence
-    number wins, the sets of sequence numbers unite. Replaying a batch gives
-    the same states."""
-    cur = current.select("item", "field", F.col("seq").alias("cseq"), F.col("value").alias("cvalue"),
-                         F.col("seqs").alias("cseqs"))
-    joined = batch_states.join(cur, ["item", "field"], "left")
-    keep_current = F.coalesce(F.col("cseq") > F.col("seq"), F.lit(False))
-    return joined.select(
-        "item", "field", F.greatest("seq", "cseq").alias("seq"),
-        F.when(keep_current, F.col("cvalue")).otherwise(F.col("value")).alias("value"),
-        F.array_sort(F.array_union("seqs", F.coalesce("cseqs", F.array().cast("array<long>")))).alias("seqs"))
 
+def publish_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Apply all edits consumed so far to the starting ``catalog``.
 
-def apply_edit_batch(spark: SparkSession, batch: DataFrame, base_catalog: DataFrame, paths: dict) -> None:
-    """Merge a batch of edits into the stored field states, rebuild the
-    touched items' catalog rows from the starting catalog plus their states,
-    and report edits naming unknown items."""
-    edits = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        states = batch_field_states(edits)
-        current = store.read_current(spark, paths["applied"], APPLIED_SCHEMA)
-        store.upsert_table(spark, paths["applied"], merge_field_states(current, states), ["item", "field"])
-        applied = store.read_current(spark, paths["applied"], APPLIED_SCHEMA)
-        touched = states.select("item").distinct()
-        per_item = applied.join(touched, "item", "left_semi").groupBy("item").agg(
-            F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("edit_map"),
-            F.sum(F.size("seqs")).cast("long").alias("edits"))
-        rebuilt = base_catalog.join(per_item, "item").select(
-            "item", apply_edit_map(F.col("fields"), F.col("edit_map")).alias("fields"), "edits")
-        store.upsert_table(spark, paths["catalog"], rebuilt, ["item"])
-        unknown = (edits.select("item", "field", "value", "seq").distinct()
-                   .join(base_catalog.select("item"), "item", "left_anti"))
-        store.upsert_table(spark, paths["unknown"], unknown, ["seq"])
-        for table in paths.values():
-            store.prune_own_versions(table)
-    finally:
-        edits.unpersist()
-
-
-def initial_catalog(catalog: DataFrame) -> DataFrame:
-    return catalog.select("item", "fields", F.lit(0).cast("long").alias("edits"))
+    Replaces the table ``file_catalog`` and, for edits that name no catalog
+    item, ``unknown_item_edits``. An edit's place in its field's order is its
+    sequence number, so stale and re-sent edits change nothing.
+    """
+    edits = edits_table(spark, f"{out_dir}/edits").read()
+    store.replace_table(unknown_item_edits(catalog, edits), f"{out_dir}/unknown_item_edits")
+    version = store.replace_table(apply_field_edits(catalog, edits), f"{out_dir}/file_catalog")
+    for name in ("unknown_item_edits", "file_catalog"):
+        store.prune_own_versions(f"{out_dir}/{name}")
+    return spark.read.parquet(version)
 
 
 def run_metadata_apply(spark: SparkSession, landing: str, catalog: DataFrame, out_dir: str,
                        checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH,
                        interval: str | None = None) -> DataFrame:
-    """Apply streamed edits to the catalog; the catalog table starts as
-    ``catalog`` and is upserted per item as edits arrive."""
-    paths = {"applied": f"{out_dir}/applied_edits", "catalog": f"{out_dir}/file_catalog",
-             "unknown": f"{out_dir}/unknown_item_edits"}
-    if not store.table_exists(paths["catalog"]):
-        store.replace_table(initial_catalog(catalog), paths["catalog"])
-    base = catalog.select("item", "fields")
+    """Consume the landed edits, then publish the edited catalog. With an
+    ``interval`` the caller publishes, as often as readers need it."""
     stream = read_landing(spark, landing, "metadata_updates", files_per_batch)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_edit_batch(spark, batch, base, paths)
-
-    query = run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint, interval=interval)
-    if interval:
-        return query
-    return store.read_current(spark, paths["catalog"], CATALOG_SCHEMA)
+    query = run_until_drained(write_batches(stream, edits_table(spark, f"{out_dir}/edits"), distinct_edits),
+                              checkpoint, interval=interval)
+    return query if interval else publish_catalog(spark, catalog, out_dir)

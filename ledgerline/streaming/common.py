@@ -1,4 +1,4 @@
-"""Stream sources, sinks and the run loop shared by the streaming jobs."""
+"""Stream sources and the run loop shared by the streaming jobs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources import store
+from ledgerline.sources.batches import BatchTable
 from ledgerline.sources.tables import SCHEMAS
 
 # Landed files that one micro-batch takes at most.
@@ -22,15 +22,13 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def upsert_sink(spark: SparkSession, table_path: str, keys: list[str],
-                shape: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function upserting each batch (after ``shape``) into
-    the versioned table at ``table_path`` by ``keys``."""
+def write_batches(stream: DataFrame, table: BatchTable, partial: Callable[[DataFrame], DataFrame]):
+    """A writer that stores ``partial`` of each micro-batch in ``table``. The
+    stream itself keeps no state, so rows count however late they land."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = shape(batch) if shape else batch
-        store.upsert_table(spark, table_path, rows, keys)
-        store.prune_own_versions(table_path)
-    return sink
+        table.write(partial(batch), batch_id)
+
+    return stream.writeStream.foreachBatch(sink)
 
 
 def run_until_drained(query_writer, checkpoint: str, name: str | None = None, timeout_s: int | None = None,

@@ -3,37 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerline.sources import store
-from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained, upsert_sink
+from ledgerline.plans.sales import daily_product_rollup
+from ledgerline.sources.batches import BatchTable
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained, write_batches
 
 
-def daily_products_stream(activities: DataFrame) -> DataFrame:
-    """Per sale day, the set of distinct products and whether a NULL was sold.
+def daily_products(activities: DataFrame) -> DataFrame:
+    """The distinct (day, product) pairs; a sale without a product counts as one."""
+    return activities.select("sell_date", "product").distinct()
 
-    The state per day is its distinct products, which the day's result row
-    lists anyway.
-    """
-    return activities.groupBy("sell_date").agg(
-        F.collect_set("product").alias("products"),
-        F.max(F.col("product").isNull()).alias("has_null"))
 
+def daily_products_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, "sell_date date, product string", daily_products)
 
-def _shape(batch: DataFrame) -> DataFrame:
-    n = F.size("products") + F.col("has_null").cast("int")
-    listed = F.when(F.size("products") > 0, F.array_join(F.array_sort("products"), ", "))
-    return batch.select("sell_date", n.cast("long").alias("num_distinct_products_sold"),
-                        listed.alias("distinct_products_sold"))
+
+def read_daily_distinct_products(spark: SparkSession, path: str) -> DataFrame:
+    """The roll-up of all batches consumed so far."""
+    return daily_product_rollup(daily_products_table(spark, path).read())
 
 
 def run_daily_distinct_products(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
                                 files_per_batch: int | None = FILES_PER_BATCH, interval: str | None = None) -> DataFrame:
-    stream = daily_products_stream(read_landing(spark, landing, "activities", files_per_batch))
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        upsert_sink(spark, result_path, ["sell_date"], _shape))
-    query = run_until_drained(writer, checkpoint, interval=interval)
-    if interval:
-        return query
-    return store.read_current(spark, result_path,
-                              "sell_date date, num_distinct_products_sold long, distinct_products_sold string")
+    stream = read_landing(spark, landing, "activities", files_per_batch)
+    query = run_until_drained(write_batches(stream, daily_products_table(spark, result_path), daily_products),
+                              checkpoint, interval=interval)
+    return query if interval else read_daily_distinct_products(spark, result_path)

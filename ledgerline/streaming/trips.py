@@ -11,42 +11,38 @@ from pyspark.sql import functions as F
 from ledgerline.functions.ratios import round_half_up_ratio
 from ledgerline.plans.trips import DEFAULT_RANGE, TRIP_COLUMNS, classify_trip_load, eligible_trips, is_cancelled
 from ledgerline.sources import store
-from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained
+from ledgerline.sources.batches import BatchTable
+from ledgerline.streaming.common import FILES_PER_BATCH, read_landing, run_until_drained, write_batches
 
-def count_trip_batch(batch: DataFrame, batch_id: int, users: DataFrame, counts_path: str,
-                     lo: dt.date = DEFAULT_RANGE[0], hi: dt.date = DEFAULT_RANGE[1]) -> None:
-    """Write one batch's counts of eligible trips per request day (n with a
-    status, c cancelled) under the batch's id.
 
-    A replayed batch replaces its own counts and no other's. No state is kept
-    between batches, so a trip counts however late it lands.
-    """
-    in_range = batch.where(F.col("request_at").between(F.lit(lo), F.lit(hi)))
-    counts = eligible_trips(in_range, users).groupBy("request_at").agg(
+def trip_counts(trips: DataFrame, users: DataFrame, lo: dt.date = DEFAULT_RANGE[0],
+                hi: dt.date = DEFAULT_RANGE[1]) -> DataFrame:
+    """Eligible trips per request day: n with a status, c cancelled."""
+    in_range = trips.where(F.col("request_at").between(F.lit(lo), F.lit(hi)))
+    return eligible_trips(in_range, users).groupBy("request_at").agg(
         F.count("status").alias("n"), F.count_if(is_cancelled(F.col("status"))).alias("c"))
-    (counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts_path))
+
+
+def trip_counts_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, "request_at date, n long, c long", lambda counts: counts.groupBy("request_at").agg(
+        F.sum("n").alias("n"), F.sum("c").alias("c")))
 
 
 def read_cancellation_rates(spark: SparkSession, counts_path: str) -> DataFrame:
     """The rate per day over all batches counted so far."""
-    counts = store.read_partitioned(spark, counts_path, "request_at date, n long, c long, batch_id long")
-    return counts.groupBy(F.col("request_at").alias("day")).agg(
-        round_half_up_ratio(F.sum("c"), F.sum("n")).alias("cancellation_rate"))
+    return trip_counts_table(spark, counts_path).read().select(
+        F.col("request_at").alias("day"), round_half_up_ratio(F.col("c"), F.col("n")).alias("cancellation_rate"))
 
 
 def run_daily_cancellation_rate(spark: SparkSession, landing: str, users: DataFrame, counts_path: str,
                                 checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH,
                                 interval: str | None = None) -> DataFrame:
     """Consume the landed trips and keep the counts behind the daily rate current."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        count_trip_batch(batch, batch_id, users, counts_path)
-
     stream = read_landing(spark, landing, "trips", files_per_batch)
-    query = run_until_drained(stream.writeStream.foreachBatch(sink), checkpoint, interval=interval)
-    if interval:
-        return query
-    return read_cancellation_rates(spark, counts_path)
+    query = run_until_drained(
+        write_batches(stream, trip_counts_table(spark, counts_path), lambda batch: trip_counts(batch, users)),
+        checkpoint, interval=interval)
+    return query if interval else read_cancellation_rates(spark, counts_path)
 
 
 def _month(col):

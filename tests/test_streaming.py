@@ -6,16 +6,18 @@ nothing new. Every result must equal the batch job over all rows.
 """
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from ledgerline.plans import prices, sales, trips
 from ledgerline.operators.fieldmaps import apply_field_edits
+from ledgerline.sources.batches import BatchTable
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming.catalog import run_metadata_apply
 from ledgerline.streaming.prices import run_month_end_prices
-from ledgerline.streaming.sales import run_daily_distinct_products
+from ledgerline.streaming.sales import read_daily_distinct_products, run_daily_distinct_products
 from ledgerline.streaming.trips import run_daily_cancellation_rate, run_trip_merge
 from tests.support import assert_same_bag, spark_rows
 
@@ -139,26 +141,37 @@ def test_stream_keeps_running_with_an_interval(spark, odd, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    from ledgerline.sources import store
-    got = store.read_current(spark, result)
+    got = read_daily_distinct_products(spark, result)
     assert_same_bag(spark_rows(got), spark_rows(sales.daily_product_rollup(log)))
 
 
-def test_streams_prune_only_their_own_superseded_versions(spark, odd, scratch):
-    from ledgerline.sources import store
-    log = read_table(spark, odd, "activities")
-    landing, result, ckpt = f"{scratch}/landing", f"{scratch}/result", f"{scratch}/ckpt"
-    # a version written by someone else stays
-    foreign = f"{result}/v-000000000000001-feedbeef"
-    spark.createDataFrame([], "sell_date date, num_distinct_products_sold long, distinct_products_sold string"
-                          ).write.parquet(foreign)
-    store._CREATED.discard(foreign)
-    for part in range(6):
-        land(log, landing, part, 6, "product")
-    run_daily_distinct_products(spark, landing, result, ckpt, files_per_batch=1)
-    names = store._versions(result)
-    assert names[0] == "v-000000000000001-feedbeef"
-    assert len(names) == 1 + 3
+def pair_table(spark, path, merge_every=100):
+    return BatchTable(spark, path, "k long, n long", lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), merge_every)
+
+
+def test_a_batch_writes_only_its_own_partition(spark, scratch):
+    table = pair_table(spark, f"{scratch}/table")
+    table.write(spark.range(1000).selectExpr("id AS k", "1L AS n"), 0)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/table/batches/*/*.parquet")}
+    table.write(spark.createDataFrame([(7, 5)], "k long, n long"), 1)
+    table.write(spark.createDataFrame([(7, 5)], "k long, n long"), 1)  # a replay
+    after = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/table/batches/*/*.parquet")}
+    assert before.items() <= after.items() and len(after) == len(before) + 1
+    got = {r.k: r.n for r in table.read().collect()}
+    assert len(got) == 1000 and got[7] == 6 and got[8] == 1
+
+
+def test_merged_batches_count_once_and_foreign_ones_stay(spark, scratch):
+    path = f"{scratch}/table"
+    one = spark.createDataFrame([(1, 1)], "k long, n long")
+    pair_table(spark, path).write(one, 0)  # an earlier run of the same stream
+    table = pair_table(spark, path, merge_every=2)
+    for batch_id in range(1, 8):
+        table.write(one, batch_id)
+        assert table.read().first().n == batch_id + 1
+    left = {int(d.rsplit("=", 1)[1]) for d in glob.glob(f"{path}/batches/batch_id=*")}
+    assert left == {0, 4, 5, 6, 7}
+    assert pair_table(spark, path).read().first().n == 8
 
 
 def test_incremental_ingest_drops_rows_of_an_emptied_file(spark, sf001, scratch):
