@@ -36,20 +36,27 @@ def _attach(df: DataFrame, ranked: DataFrame, partition_by: list[str], order_by:
     return df.join(renamed, cond, "inner").drop(*[f"__k{i}" for i in range(len(keys))])
 
 
-def dense_rank_desc(df: DataFrame, partition_by: list[str], order_by: str, rank_col: str = "rank") -> DataFrame:
+def dense_rank_desc(df: DataFrame, partition_by: list[str], order_by: str, rank_col: str = "rank",
+                    values: DataFrame | None = None) -> DataFrame:
     """Add a gapless descending rank of ``order_by`` within each partition.
 
     NULLs rank after every value; equal values share a rank. Partition and
-    order columns are column names of ``df``.
+    order columns are column names of ``df``. ``values`` may give all of their
+    combinations (repeats allowed) where ``df`` is costly to compute twice.
     """
-    return _attach(df, _ranked_values(df, partition_by, order_by, rank_col), partition_by, order_by, rank_col)
+    ranked = _ranked_values(df if values is None else values, partition_by, order_by, rank_col)
+    return _attach(df, ranked, partition_by, order_by, rank_col)
 
 
 def top_k_with_ties(df: DataFrame, partition_by: list[str], order_by: str, k: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """Rows holding one of the ``k`` highest distinct values of their partition."""
+                    rank_col: str = "rank", values: DataFrame | None = None) -> DataFrame:
+    """Rows holding one of the ``k`` highest distinct values of their partition.
+
+    ``values`` is as for ``dense_rank_desc``.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ranked = _ranked_values(df, partition_by, order_by, rank_col).where(F.col(rank_col) <= k)
+    values = df if values is None else values
+    ranked = _ranked_values(values, partition_by, order_by, rank_col).where(F.col(rank_col) <= k)
     return _attach(df, ranked, partition_by, order_by, rank_col)
 

@@ -6,8 +6,8 @@ departments no employee points to. That keeps the large, skewed employee side
 out of a full-outer sort-merge join (which can neither broadcast nor split a
 hot department): the left join broadcasts the department side when its size
 allows and otherwise lets adaptive execution split the hot key, and the
-empty-department test anti-joins against the employees' distinct department
-ids, which collapse map-side to at most one row per department per task.
+empty-department test anti-joins against the employees' distinct pairs of
+department and salary, which collapse map-side and which the ranks need anyway.
 """
 
 from __future__ import annotations
@@ -21,24 +21,30 @@ from ledgerline.sources.tables import read_tables
 MISSING_DEPARTMENT = "Missing Department"
 
 
-def staff_with_departments(departments: DataFrame, employees: DataFrame) -> DataFrame:
+def staff_with_departments(departments: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Full outer join of staff and departments on the department id.
 
     Columns: dept_id (the department's, NULL for unmatched staff),
-    department_name (raw), emp_id, employee, salary.
+    department_name (raw), emp_id, employee, salary. Also returns all of its
+    combinations of department_name and salary. These and the departments
+    without staff come from one aggregation of the employees by department and
+    salary, so the employees are read twice in all: for it and for the rows.
     """
     dept = departments.select(F.col("dept_id"), F.col("name").alias("department_name"))
     staff = employees.select("emp_id", F.col("name").alias("employee"), "salary",
                              F.col("dept_id").alias("emp_dept_id"))
-    matched_or_unassigned = staff.join(dept, staff["emp_dept_id"] == dept["dept_id"], "left")
-    used_ids = employees.select(F.col("dept_id").alias("used_id")).where("used_id IS NOT NULL").distinct()
-    empty = (dept.join(used_ids, dept["dept_id"] == used_ids["used_id"], "left_anti")
+    paid = employees.select(F.col("dept_id").alias("emp_dept_id"), "salary").distinct()
+    # Plain equality would filter NULL ids out of this side alone, and so read it apart.
+    has_staff = dept["dept_id"].isNotNull() & dept["dept_id"].eqNullSafe(paid["emp_dept_id"])
+    empty = (dept.join(paid, has_staff, "left_anti")
              .select("dept_id", "department_name",
                      F.lit(None).cast("long").alias("emp_id"),
                      F.lit(None).cast("string").alias("employee"),
                      F.lit(None).cast("long").alias("salary")))
     cols = ["dept_id", "department_name", "emp_id", "employee", "salary"]
-    return matched_or_unassigned.select(*cols).unionByName(empty.select(*cols))
+    rows = staff.join(dept, staff["emp_dept_id"] == dept["dept_id"], "left").select(*cols).unionByName(empty)
+    named = paid.join(dept, paid["emp_dept_id"] == dept["dept_id"], "left").select("department_name", "salary")
+    return rows, named.unionByName(empty.select("department_name", "salary"))
 
 
 def rank_top_earners(departments: DataFrame, employees: DataFrame, k: int = 3) -> DataFrame:
@@ -48,8 +54,8 @@ def rank_top_earners(departments: DataFrame, employees: DataFrame, k: int = 3) -
     NULL-named departments form one NULL group, labelled 'Missing Department'.
     Ranking happens on the raw name, the label is applied afterwards.
     """
-    ranked = top_k_with_ties(staff_with_departments(departments, employees),
-                             ["department_name"], "salary", k, "salary_rank")
+    rows, salaries = staff_with_departments(departments, employees)
+    ranked = top_k_with_ties(rows, ["department_name"], "salary", k, "salary_rank", salaries)
     return ranked.select(
         F.coalesce("department_name", F.lit(MISSING_DEPARTMENT)).alias("department"),
         "employee", "salary")
@@ -57,8 +63,8 @@ def rank_top_earners(departments: DataFrame, employees: DataFrame, k: int = 3) -
 
 def rank_salaries(departments: DataFrame, employees: DataFrame) -> DataFrame:
     """Every joined row with its dense salary rank inside its department name."""
-    ranked = dense_rank_desc(staff_with_departments(departments, employees),
-                             ["department_name"], "salary", "salary_rank")
+    rows, salaries = staff_with_departments(departments, employees)
+    ranked = dense_rank_desc(rows, ["department_name"], "salary", "salary_rank", salaries)
     return ranked.select(
         "dept_id", "emp_id",
         F.coalesce("department_name", F.lit(MISSING_DEPARTMENT)).alias("department"),

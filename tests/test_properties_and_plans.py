@@ -84,3 +84,11 @@ def test_declared_schemas_cover_the_tables(spark, sf001):
     for name, schema in SCHEMAS.items():
         stored = spark.read.parquet(f"{sf001}/{name}.parquet").schema
         assert [f.name for f in stored] == [f.name for f in schema]
+
+
+@pytest.mark.parametrize("job", [staff.top_earners_per_department, staff.department_salary_ranks])
+def test_salary_ranks_read_the_employees_twice(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()
+    executed = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert executed.count("/employees.parquet") == 2
