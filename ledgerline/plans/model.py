@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.trips import TRIP_COLUMNS, VALID_STATUSES
-from ledgerline.session import shared_dir
+from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_tables
 
 TRAIN_BEFORE = dt.date(2024, 1, 1)
@@ -67,11 +67,20 @@ def _logit(p):
     return F.log(clipped / (1 - clipped))
 
 
-def key_encodings(train: DataFrame, key: str, prior, m: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
+def key_counts(train: DataFrame) -> DataFrame:
+    """Trips (n_fold) and cancelled ones (s_fold) per key column, its value and
+    fold, for all key columns in one pass over the training rows."""
+    keys = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("long").alias("value"))
+                               for k in ENCODED_KEYS])).alias("key")
+    return train.select(keys, "fold", "label").groupBy("key.name", "key.value", "fold").agg(
+        F.count(F.lit(1)).alias("n_fold"), F.sum("label").alias("s_fold"))
+
+
+def key_encodings(counts: DataFrame, key: str, prior, m: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
     """Smoothed cancellation rate of ``key`` as a logit: per (key, fold)
     computed without that fold, for training rows, and per key over all of
-    training, for scored rows."""
-    per_fold = train.groupBy(key, "fold").agg(F.count(F.lit(1)).alias("n_fold"), F.sum("label").alias("s_fold"))
+    training, for scored rows. ``counts`` are those of ``key_counts``."""
+    per_fold = counts.where(F.col("name") == key).select(F.col("value").alias(key), "fold", "n_fold", "s_fold")
     totals = per_fold.groupBy(key).agg(F.sum("n_fold").alias("n_all"), F.sum("s_fold").alias("s_all"))
     col = f"enc_{key}"
     rest_rate = (F.col("s_all") - F.col("s_fold") + m * prior) / (F.col("n_all") - F.col("n_fold") + m)
@@ -80,25 +89,31 @@ def key_encodings(train: DataFrame, key: str, prior, m: float = SMOOTHING) -> tu
     return oof, full
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cancellation_scores(trips: DataFrame, users: DataFrame, train_before: dt.date = TRAIN_BEFORE,
                         score_year: int = SCORE_YEAR) -> DataFrame:
     """Fit on trips requested before ``train_before``; return (trip_id,
     p_cancel) for labelled trips requested in ``score_year``.
 
-    The labelled feature rows are written once to the shared checkpoint
-    folder (lineage cut, safe against lost executors); every encoding is an
-    aggregation of that base, joined back by key.
+    The labelled feature rows are written to the shared folder once, and so are the counts behind all encodings. Later
+    steps read only the columns and rows they need, and outlive lost executors.
     """
-    shared_dir(trips.sparkSession)
     rows = (request_features(labelled_trips(trips), users)
             .where((F.col("request_at") < F.lit(train_before)) | (F.year("request_at") == score_year))
-            .withColumn("fold", F.pmod(F.xxhash64("trip_id"), F.lit(FOLDS)))
-            .checkpoint(eager=True))
+            .withColumn("fold", F.pmod(F.xxhash64("trip_id"), F.lit(FOLDS))))
+    rows = _written(rows, "trip-features")
     train = rows.where(F.col("request_at") < F.lit(train_before))
     score = rows.where(F.year("request_at") == score_year)
-    prior = float(train.agg(F.avg("label")).first()[0])
+    counts = _written(key_counts(train), "trip-key-counts")
+    cancelled, known = counts.where(F.col("name") == ENCODED_KEYS[0]).agg(F.sum("s_fold"), F.sum("n_fold")).first()
+    prior = float(cancelled / known)
     for key in ENCODED_KEYS:
-        oof, full = key_encodings(rows.where(F.col("request_at") < F.lit(train_before)), key, prior)
+        oof, full = key_encodings(counts, key, prior)
         train = train.join(oof, [key, "fold"], "left")
         score = score.join(full, key, "left").withColumn(
             f"enc_{key}", F.coalesce(F.col(f"enc_{key}"), _logit(F.lit(prior))))
