@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,18 +168,27 @@ def classify_trip_load(trips: DataFrame, users: DataFrame) -> DataFrame:
     return looked_up.select(*TRIP_COLUMNS, reason.alias("reason"))
 
 
-def load_clean_trips(trips: DataFrame, users: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the clean trip table and its quarantine as new versions under
-    ``out_dir``; return both version paths."""
-    classified = classify_trip_load(trips, users).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = store.replace_table(classified.where(F.col("reason").isNull()).select(*TRIP_COLUMNS),
-                                    f"{out_dir}/clean_trips")
-        quarantine = store.replace_table(classified.where(F.col("reason").isNotNull()),
-                                         f"{out_dir}/trip_quarantine")
-    finally:
-        classified.unpersist()
-    return clean, quarantine
+def load_clean_trips(trips: DataFrame, users: DataFrame, out_dir: str) -> str:
+    """Write all distinct trips as a new version of the table ``trip_load``,
+    valid ones apart from the quarantine, and return its path. One write
+    classifies each trip once, and both parts change together."""
+    classified = classify_trip_load(trips, users).withColumn("valid", F.col("reason").isNull())
+    return store.replace_table(classified, f"{out_dir}/trip_load", partition_by=["valid"])
+
+
+def _trip_load(spark: SparkSession, version: str) -> DataFrame:
+    return spark.read.schema("trip_id long, client_id long, driver_id long, city_id long, status string, "
+                             "request_at date, ingested_at timestamp, reason string, valid boolean").parquet(version)
+
+
+def clean_trips(spark: SparkSession, version: str) -> DataFrame:
+    """The valid trips of a version written by ``load_clean_trips``."""
+    return _trip_load(spark, version).where("valid").select(*TRIP_COLUMNS)
+
+
+def trip_quarantine(spark: SparkSession, version: str) -> DataFrame:
+    """The trips that are not valid, with the reason."""
+    return _trip_load(spark, version).where("NOT valid").drop("valid")
 
 
 # Job entry points.
@@ -229,8 +237,7 @@ def trips_clean_load(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Load raw trips into the clean trip table (replaced atomically) and the
     quarantine; return the clean table as written."""
     out_dir = out_dir or dataset_dir(spark, base_dir, "tables")
-    clean, _ = load_clean_trips(*read_tables(spark, base_dir, "trips", "app_users"), out_dir)
-    return spark.read.parquet(clean)
+    return clean_trips(spark, load_clean_trips(*read_tables(spark, base_dir, "trips", "app_users"), out_dir))
 
 
 # Reference SQL (DuckDB dialect).

@@ -334,3 +334,29 @@ def test_correlation_lists_a_series_with_one_day(spark):
     rows = [("IDX-BROAD", d, 100.0 + i * i) for i, d in enumerate(days)] + [("ONEDY", days[1], 5.0)]
     clean = spark.createDataFrame(rows, "series string, day date, price double")
     assert [tuple(r) for r in prices.correlation_with_benchmark(clean).collect()] == [("ONEDY", 0, None)]
+
+
+def test_trip_load_quarantines_each_trip_with_its_first_reason(spark, scratch):
+    day, at = dt.date(2023, 5, 1), dt.datetime(2023, 5, 1, 8)
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    rows = [(10, 1, 2, "completed"), (10, 1, 2, "completed"), (11, 1, 2, None), (12, None, 2, "Completed"),
+            (13, None, 99, "completed"), (14, 1, None, "cancelled_by_client"), (15, 1, 99, "cancelled_by_driver")]
+    raw = spark.createDataFrame([(t, c, d, 5, s, day, at) for t, c, d, s in rows],
+                                "trip_id long, client_id long, driver_id long, city_id long, status string, "
+                                "request_at date, ingested_at timestamp")
+    version = trips.load_clean_trips(raw, users, scratch)
+    assert [r.trip_id for r in trips.clean_trips(spark, version).collect()] == [10]
+    assert {r.trip_id: r.reason for r in trips.trip_quarantine(spark, version).collect()} == {
+        11: "bad_status", 12: "bad_status", 13: "missing_party", 14: "missing_party", 15: "unknown_party"}
+    empty = trips.load_clean_trips(raw.limit(0), users, scratch)
+    assert trips.clean_trips(spark, empty).count() == trips.trip_quarantine(spark, empty).count() == 0
+
+
+def test_price_load_writes_the_quarantined_rows(spark, odd, scratch):
+    from ledgerline.sources import store
+    from ledgerline.sources.tables import read_table
+    prices.clean_daily_prices(spark, odd, out_dir=scratch).count()
+    stored = store.read_current(spark, f"{scratch}/price_quarantine")
+    invalid = read_table(spark, odd, "prices").where("price IS NULL OR price <= 0")
+    assert stored.count() > 0
+    assert stored.exceptAll(invalid).count() == invalid.exceptAll(stored).count() == 0
