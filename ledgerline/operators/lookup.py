@@ -28,9 +28,13 @@ class UnmappedCodeError(LookupError):
 
 
 def lookup_codes(codes: DataFrame, mapping: DataFrame, code_col: str = "key",
-                 mapped_col: str = "mapped", status_col: str = "status", strict: bool = False) -> DataFrame:
+                 mapped_col: str = "mapped", status_col: str = "status", strict: bool = False,
+                 label_kind_col: str | None = None) -> DataFrame:
     """Add the mapped label and a status (matched, fallback, no_match) per code.
 
+    ``label_kind_col`` names a column to add with the cell kind of a matched
+    label; it is NULL where the label is the code itself or missing.
+
     With ``strict`` the lookup is checked at once (one job that stops at the
     first unmatched code) and raises ``UnmappedCodeError`` naming it.
     """
@@ -42,6 +46,8 @@ def lookup_codes(codes: DataFrame, mapping: DataFrame, code_col: str = "key",
     found = F.col("m_found").isNotNull()
     mapped = F.when(~found, F.lit(None).cast("string")).when(fallback, F.col(code_col)).otherwise(F.col("m_value"))
     status = F.when(~found, "no_match").when(fallback, "fallback").otherwise("matched")
+    if label_kind_col:
+        joined = joined.withColumn(label_kind_col, F.when(found & ~fallback, F.col("m_kind")))
     out = (joined.withColumn(mapped_col, mapped).withColumn(status_col, status)
            .drop("tag", "m_value", "m_kind", "m_found"))
     if strict:

@@ -50,6 +50,17 @@ def project_by_name(rows_with_header: DataFrame, names: list[str], header_col: s
     return rows_with_header.select(*keep, *picks)
 
 
+def project_sheet(data: DataFrame, headers: DataFrame, names: list[str], kinds: str | None = None) -> DataFrame:
+    """``project_by_name`` for whole sheets: the names are looked up once per
+    file, not once per row. ``kinds`` names an array column to add, with the
+    kind of each wanted cell."""
+    places = headers.select("file", F.array(*[first_position(F.col("header"), n) for n in names]).alias("places"))
+    picks = [cell_at(F.col("cells"), F.get("places", F.lit(i))).alias(n) for i, n in enumerate(names)]
+    if kinds:
+        picks.append(F.transform("places", lambda p: cell_at(F.col("kinds"), p)).alias(kinds))
+    return data.join(places, "file", "left").select("file", "row_idx", *picks)
+
+
 def first_blank_rows(data: DataFrame, blank: Column, keys: tuple[str, ...] = ("file",)) -> DataFrame:
     """Per file, the smallest row_idx of a blank data row (NULL when none)."""
     return data.groupBy(*keys).agg(F.min(F.when(blank, F.col("row_idx"))).alias("first_blank_row"))

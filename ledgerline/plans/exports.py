@@ -104,11 +104,14 @@ def publish_edits(manifest: DataFrame, catalog: DataFrame, edits: DataFrame) ->
 
 def enriched_blocks(staged: DataFrame, mapping: DataFrame) -> DataFrame:
     """Staged rows with the Column5 code mapped, laid out as one Sheet1 block
-    per file: header at row 0, data rows keeping their spacing."""
-    looked_up = lookup_codes(staged.withColumn("key", F.col(KEY_COLUMN)), mapping)
+    per file: header at row 0, data rows keeping their spacing. Cells keep
+    their kinds, so numbers stay numbers; a label has its kind in the mapping."""
+    looked_up = lookup_codes(staged.withColumn("key", F.col(KEY_COLUMN)), mapping, label_kind_col="label_kind")
     names = [*WANTED, f"{KEY_COLUMN} mapped", f"{KEY_COLUMN} status"]
     cells = F.array(*[F.col(n) for n in WANTED], F.col("mapped"), F.col("status"))
-    kinds = F.transform(cells, lambda c: F.when(c.isNotNull(), F.lit("text")))
+    own_kind = F.get("kinds", F.lit(WANTED.index(KEY_COLUMN)))
+    mapped_kind = F.when(F.col("mapped").isNotNull(), F.coalesce("label_kind", own_kind, F.lit("text")))
+    kinds = F.concat("kinds", F.array(mapped_kind, F.lit("text")))
     data = looked_up.select("file", (F.col("row_idx") - (SKIPROWS + 1)).alias("row_idx"),
                             cells.alias("cells"), kinds.alias("kinds"))
     return sheet_block(data.withColumn("sheet", F.lit("Sheet1")), start_row=0,
@@ -132,6 +135,7 @@ def workbook_enrich_publish(spark: SparkSession, base_dir: str, out_dir: str | N
     tagged = spark.read.parquet(store.replace_table(apply_field_edits(catalog, all_edits),
                                                     f"{out_dir}/tables/file_catalog"))
     store.replace_table(spark.createDataFrame([], staged.schema), f"{out_dir}/tables/staging")
+    store.prune_own_versions(f"{out_dir}/tables/staging", keep=1)  # the rows staged above go with their version
     items = catalog.select(F.col("path").alias("name"), "item")
     return manifest.join(items, "name").join(tagged, "item").select(
         "item", "name", "path", "bytes", F.try_element_at("fields", F.lit("Status")).alias("status"))

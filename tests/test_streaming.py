@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import prices, sales, trips
 from ledgerline.operators.fieldmaps import apply_field_edits
 from ledgerline.sources.batches import BatchTable
+from ledgerline.sources.by_file import FileTables
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming.catalog import run_metadata_apply
 from ledgerline.streaming.prices import run_month_end_prices
@@ -111,21 +112,20 @@ def test_metadata_stream_ignores_stale_and_resent_edits(spark, odd, scratch):
 
 def test_incremental_ingest_restarts_and_replaces_changed_files(spark, sf001, scratch):
     from ledgerline.plans import workbooks
-    from ledgerline.streaming.workbooks import run_incremental_ingest
+    from ledgerline.streaming.workbooks import from_table, run_incremental_ingest
     catalog = read_table(spark, sf001, "file_catalog")
     rows = read_table(spark, sf001, "sheet_rows")
     older = catalog.withColumn("modified_at", F.col("modified_at") - F.expr("INTERVAL 2 DAYS"))
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/tables", f"{scratch}/ckpt"
     land(older, landing, 0, 1, "item")
-    first = run_incremental_ingest(spark, landing, rows, out, ckpt)
+    first = run_incremental_ingest(spark, landing, from_table(rows), out, ckpt)
     expected = workbooks.ingest_rows(rows, workbooks.selected_files(catalog))
     assert_same_bag(spark_rows(first), spark_rows(expected))
     land(catalog, landing, 0, 1, "item", file_no=1)
     land(catalog, landing, 0, 1, "item", file_no=2)
-    got = run_incremental_ingest(spark, landing, rows, out, ckpt)
+    got = run_incremental_ingest(spark, landing, from_table(rows), out, ckpt)
     assert_same_bag(spark_rows(got), spark_rows(expected))
-    from ledgerline.sources import store
-    versions = {r.file: r.modified_at for r in store.read_current(spark, f"{out}/versions").collect()}
+    versions = {r.file: r.modified_at for r in FileTables(spark, out).index().collect()}
     listed = {r.path: r.modified_at for r in workbooks.selected_files(catalog).withColumnRenamed("file", "path")
               .collect()}
     assert versions == listed
@@ -176,18 +176,18 @@ def test_merged_batches_count_once_and_foreign_ones_stay(spark, scratch):
 
 def test_incremental_ingest_drops_rows_of_an_emptied_file(spark, sf001, scratch):
     from ledgerline.plans import workbooks
-    from ledgerline.streaming.workbooks import run_incremental_ingest
+    from ledgerline.streaming.workbooks import from_table, run_incremental_ingest
     catalog = read_table(spark, sf001, "file_catalog")
     rows = read_table(spark, sf001, "sheet_rows")
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/tables", f"{scratch}/ckpt"
     older = catalog.withColumn("modified_at", F.col("modified_at") - F.expr("INTERVAL 1 DAY"))
     land(older, landing, 0, 1, "item")
-    run_incremental_ingest(spark, landing, rows, out, ckpt)
+    run_incremental_ingest(spark, landing, from_table(rows), out, ckpt)
     emptied = "Inbound/North AB0000000 Rpt.xlsx"
     # the newer version of one workbook no longer has any rows
     rows_now = rows.where(F.col("file") != emptied)
     land(catalog, landing, 0, 1, "item", file_no=1)
-    got = run_incremental_ingest(spark, landing, rows_now, out, ckpt)
+    got = run_incremental_ingest(spark, landing, from_table(rows_now), out, ckpt)
     expected = workbooks.ingest_rows(rows_now, workbooks.selected_files(catalog))
     assert got.where(F.col("file") == emptied).count() == 0
     assert_same_bag(spark_rows(got), spark_rows(expected))
