@@ -94,10 +94,15 @@ def spans_of(text: str) -> tuple[list[tuple], list[tuple]]:
     tokens = list(LONG.finditer(text))
     for m in tokens:
         found += [(h.start(), 2, h.end()) for h in HEX.finditer(text, m.start(), m.end())]
+    found.sort()
+    reached, following = 0, 0  # the furthest end among the spans that start before a token's end
     for m in tokens:
-        if not any(s < m.end() and m.start() < e for s, _, e in found):
+        while following < len(found) and found[following][0] < m.end():
+            reached = max(reached, found[following][2])
+            following += 1
+        if reached <= m.start():
             others.append((m.start(), m.end(), evidence(m[0])))
-    return sorted(found), others
+    return found, others
 
 
 def _rows(rows: Iterator[dict]) -> Iterator[tuple]:
