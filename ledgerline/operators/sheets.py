@@ -37,23 +37,13 @@ def data_rows(rows: DataFrame, sheet: str = SHEET, skiprows: int = SKIPROWS) ->
     return sheet_rows_of(rows, sheet).where(F.col("row_idx") > skiprows)
 
 
-def with_header(data: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
-    """Attach each file's header array to its data rows."""
-    return data.join(headers, "file", how)
-
-
-def project_by_name(rows_with_header: DataFrame, names: list[str], header_col: str = "header",
-                    keep: tuple[str, ...] = ("file", "row_idx")) -> DataFrame:
+def project_sheet(data: DataFrame, headers: DataFrame, names: list[str], kinds: str | None = None) -> DataFrame:
     """One column per wanted name: the cell at the first header position with
-    exactly that name, NULL when the header lacks it or the cell is empty."""
-    picks = [cell_at(F.col("cells"), first_position(F.col(header_col), n)).alias(n) for n in names]
-    return rows_with_header.select(*keep, *picks)
+    exactly that name, NULL when the header lacks it or the cell is empty.
 
-
-def project_sheet(data: DataFrame, headers: DataFrame, names: list[str], kinds: str | None = None) -> DataFrame:
-    """``project_by_name`` for whole sheets: the names are looked up once per
-    file, not once per row. ``kinds`` names an array column to add, with the
-    kind of each wanted cell."""
+    Positions are looked up once per file. ``kinds`` names an array column to
+    add, with the kind of each wanted cell.
+    """
     places = headers.select("file", F.array(*[first_position(F.col("header"), n) for n in names]).alias("places"))
     picks = [cell_at(F.col("cells"), F.get("places", F.lit(i))).alias(n) for i, n in enumerate(names)]
     if kinds:

@@ -17,6 +17,7 @@ from ledgerline.plans.sheets import KEY_COLUMN, WANTED, kind_profile
 from ledgerline.plans.workbooks import selected_files, stage_ingest
 from ledgerline.session import dataset_dir
 from ledgerline.sources import store
+from ledgerline.sources.files import spread_files
 from ledgerline.sources.files import write_files as store_files
 from ledgerline.sources.tables import read_table, read_tables
 from ledgerline.sources.workbooks import export_blocks, sheet_block
@@ -83,9 +84,7 @@ def catalog_sidecars(catalog: DataFrame) -> DataFrame:
 def write_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every catalog item's metadata sidecar as a file; return the manifest."""
     out_dir = out_dir or dataset_dir(spark, base_dir, "exports", "sidecars")
-    # many small files from a small table: spread the writes over all cores
-    sidecars = catalog_sidecars(read_table(spark, base_dir, "file_catalog")).repartition(
-        spark.sparkContext.defaultParallelism, "name")
+    sidecars = spread_files(catalog_sidecars(read_table(spark, base_dir, "file_catalog")), "name", 10_000)
     return store_files(sidecars, f"{out_dir}/files", f"{out_dir}/manifest")
 
 

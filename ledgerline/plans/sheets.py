@@ -14,7 +14,7 @@ from ledgerline.functions.headers import (
 from ledgerline.operators.lookup import lookup_codes, mapping_conflicts
 from ledgerline.operators.sheets import (
     SHEET, SKIPROWS, blank_cells, column_count_status, data_rows, first_blank_rows,
-    header_rows, project_by_name, sheet_rows_of, trim_after_blank, with_header)
+    header_rows, project_sheet, sheet_rows_of, trim_after_blank)
 from ledgerline.sources.tables import read_table, read_tables
 
 EXPECTED_COLUMNS = 30
@@ -49,7 +49,7 @@ def header_cells(rows: DataFrame) -> DataFrame:
 
 def project_wanted(rows: DataFrame, names=WANTED) -> DataFrame:
     """Data rows projected onto the wanted names by raw header position."""
-    return project_by_name(with_header(data_rows(rows), header_rows(rows)), list(names))
+    return project_sheet(data_rows(rows), header_rows(rows), list(names))
 
 
 def trimmed_rows(rows: DataFrame, keep_after: int = 1) -> DataFrame:
@@ -123,8 +123,7 @@ def kind_profile(rows: DataFrame) -> DataFrame:
 
 def column_codes(rows: DataFrame, key_column: str = KEY_COLUMN) -> DataFrame:
     """Per data row: the cell under the first raw header named ``key_column``."""
-    return project_by_name(with_header(data_rows(rows), header_rows(rows)), [key_column]).withColumnRenamed(
-        key_column, "key")
+    return project_sheet(data_rows(rows), header_rows(rows), [key_column]).withColumnRenamed(key_column, "key")
 
 
 def enriched_codes(rows: DataFrame, mapping: DataFrame) -> DataFrame:

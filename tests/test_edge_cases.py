@@ -194,8 +194,7 @@ def test_unique_header_names(spark):
 
 def test_projection_resolves_by_first_header_position(spark):
     df = _sheet(spark, "f", [(2, ["c", "a", "x", "a"]), (3, ["1", "2", "3", "4"])])
-    got = sheets.project_by_name(sheets.with_header(data_rows(df), sheets.header_rows(df)),
-                                 ["a", "b", "c"]).first()
+    got = sheets.project_sheet(data_rows(df), sheets.header_rows(df), ["a", "b", "c"]).first()
     assert (got.a, got.b, got.c) == ("2", None, "1")
 
 
