@@ -4,7 +4,8 @@ A table is a folder of immutable versions, ``<table>/v-<millis>-<id>/``. A
 version becomes visible when Spark's job commit writes its ``_SUCCESS`` marker,
 so readers see either the previous content or the new one, never a mix, and a
 failed write leaves the previous version current. Old versions are kept for
-readers that still hold them; removing them is left to the table's owner.
+readers that still hold them; ``superseded_versions`` names those that the
+table's owner may remove.
 
 Upserts read the current version and write the merged result as a new one, so a
 job never overwrites the files it is reading.
@@ -64,21 +65,22 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return version
 
 
+def superseded_versions(path: str, keep: int = _KEEP_VERSIONS) -> list[str]:
+    """Committed versions of the table other than the newest ``keep``, oldest
+    first: what its owner may remove once no reader holds them."""
+    names = _versions(path)
+    return [f"{path.rstrip('/')}/{name}" for name in names[:max(0, len(names) - keep)]]
+
+
 def prune_own_versions(path: str, keep: int = _KEEP_VERSIONS) -> list[str]:
-    """Remove superseded versions of the table that this process wrote itself,
-    keeping the newest ``keep`` committed versions for readers still on them.
+    """Remove the ``superseded_versions`` that this process wrote itself.
 
     Versions written by other runs or other writers are never touched.
     """
-    names = _versions(path)
-    root = path.rstrip("/")
-    removed = []
-    for name in names[:-keep] if keep > 0 else names:
-        version = f"{root}/{name}"
-        if version in _CREATED:
-            fs.delete_tree(version)
-            _CREATED.discard(version)
-            removed.append(version)
+    removed = [version for version in superseded_versions(path, keep) if version in _CREATED]
+    for version in removed:
+        fs.delete_tree(version)
+        _CREATED.discard(version)
     return removed
 
 

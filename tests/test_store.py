@@ -34,6 +34,7 @@ def test_prune_keeps_newest_and_foreign_versions(spark, scratch):
     foreign = f"{path}/v-000000000000001-0000abcd"
     spark.createDataFrame([(0,)], "k long").write.parquet(foreign)
     mine = [store.replace_table(spark.createDataFrame([(i,)], "k long"), path) for i in range(5)]
+    assert store.superseded_versions(path, keep=2) == [foreign, *mine[:3]]
     removed = store.prune_own_versions(path, keep=2)
     assert sorted(removed) == sorted(mine[:3])
     names = store._versions(path)
