@@ -13,7 +13,8 @@ below, where its smaller partners are. Documents with a common signature are
 then compared exactly, on their full sets, around the first document of the
 signature. A group of any number of copies is thereby spread over as many
 signatures as its documents have, equal sets are compared once, and groups too
-large for a task are compared block by block.
+large for a task are compared in blocks: each with the group's first document,
+then only what that left unconnected with the rest.
 """
 
 from __future__ import annotations
@@ -183,6 +184,50 @@ def _compare(rule: Similarity):
     return run
 
 
+def _blocks_of(shingles):
+    return F.coalesce(F.ceil(F.sum(shingles) / BLOCK_SHINGLES), F.lit(0)).cast("int")
+
+
+def _linked(members: DataFrame, sizes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Components (node, component) of the links within each hub's group.
+
+    ``members`` (hub, member) are the groups, each with its hub, ``sizes`` has
+    every member's n_shingles. A group is compared in blocks that all hold the
+    hub, which connects most copies at a cost that grows with the group. Only
+    documents still apart from their hub then meet the group's other blocks.
+    """
+    def compare(placed: DataFrame) -> DataFrame:
+        return (placed.withColumnRenamed("member", "doc_id").join(texts, "doc_id")
+                .groupBy("hub", "i", "j").applyInArrow(_compare(rule), "a long, b long"))
+
+    def block(number):
+        return F.pmod(F.xxhash64("member"), number).cast("int")
+
+    # Written, so that the joins can split the rows of a hot hub.
+    blocks = materialize(members.join(sizes, "member").groupBy("hub").agg(_blocks_of("n_shingles").alias("blocks")), "hub-blocks")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    found = connected_components(compare(members.join(blocks, "hub").select(
+        "hub", "member", F.explode(F.when(F.expr("member = hub"), everywhere).otherwise(F.array(block(F.col("blocks"))))).alias("i"),
+        F.lit(0).alias("j"))))
+    large = blocks.where("blocks > 1").select("hub")
+    if large.isEmpty():
+        return found
+
+    hubs = large.join(found.select(F.col("node").alias("hub"), F.col("component").alias("main")), "hub", "left")
+    apart = ~F.coalesce("component", "member").eqNullSafe(F.coalesce("main", "hub"))
+    split = materialize(members.join(hubs, "hub").join(found.withColumnRenamed("node", "member"), "member", "left")
+                        .join(sizes, "member").select("hub", "member", "n_shingles", apart.alias("apart")), "hub-members")
+    parts = materialize(split.groupBy("hub").agg(
+        _blocks_of(F.expr("CASE WHEN apart THEN n_shingles END")).alias("few"),
+        _blocks_of(F.expr("CASE WHEN NOT apart THEN n_shingles END")).alias("many")).where("few > 0"), "hub-parts")
+    # Blocks below ``few`` hold the documents apart and meet all blocks; the others meet only those.
+    own = F.when(F.col("apart"), block(F.col("few"))).otherwise(F.col("few") + block(F.col("many")))
+    last = F.when(F.col("apart"), F.col("few") + F.col("many")).otherwise(F.col("few")) - 1
+    met = (split.join(parts, "hub").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+           .select("hub", "member", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return connected_components(compare(met).unionByName(found.toDF("a", "b")))
+
+
 def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Group the documents (doc_id, text) that similarity links connect.
 
@@ -213,17 +258,8 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
              .where("member <> class_id").select(F.col("class_id").alias("hub"), "member").distinct())
     pairs = materialize(pairs, "candidate-pairs")
     members = pairs.unionByName(pairs.select("hub", F.col("hub").alias("member")).distinct())
-    sized = members.join(classes.select(F.col("doc_id").alias("member"), "n_shingles"), "member")
-    blocks = sized.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    blocks = materialize(blocks, "hub-blocks")  # so that the join can split the rows of a hot hub
-    # Each pair of blocks of a hub's documents is one comparison.
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    placed = (members.join(blocks, "hub").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("hub", F.col("member").alias("doc_id"), F.least("own", "other").alias("i"),
-                      F.greatest("own", "other").alias("j")))
-    links = placed.join(texts, "doc_id").groupBy("hub", "i", "j").applyInArrow(_compare(rule), "a long, b long")
-    found = connected_components(links)
+    sizes = classes.select(F.col("doc_id").alias("member"), "n_shingles")
+    found = _linked(members, sizes, texts, rule)
     return classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "n_shingles", "class_id", F.coalesce("component", "class_id").alias("component_id"))
 
