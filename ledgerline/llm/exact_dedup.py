@@ -63,9 +63,21 @@ class DigestIndex:
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """``docs`` without the rows whose text another document already has."""
-    dropped = index.add(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """``docs`` with one row for each text that no earlier document has.
+
+    Rows are judged by doc_id and text together, so a repeated or missing doc_id
+    costs no other text its row. Of rows that repeat both, any one stays.
+    """
+    fates = materialize(index.add(docs).groupBy("doc_id", "digest").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                        .where("NOT kept OR n > 1"), "digest-fates")
+
+    def same(found: DataFrame):
+        return docs["doc_id"].eqNullSafe(found["doc_id"]) & (digest(docs["text"]) == found["digest"])
+
+    repeated = fates.where("kept")
+    once = docs.join(repeated, same(repeated), "left_semi")
+    once = once.withColumn("text digest", digest(F.col("text"))).dropDuplicates(["text digest"]).drop("text digest")
+    return docs.join(fates, same(fates), "left_anti").unionByName(once)
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

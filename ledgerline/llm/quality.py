@@ -137,22 +137,35 @@ class QualityModel:
     vectors: np.ndarray
     network: Network | None
 
+    def chances(self, texts: pa.Array) -> np.ndarray:
+        """The chance of good quality of each text. Empty and NULL texts are
+        scored by their length alone."""
+        if self.network is None or not len(texts):
+            return np.full(len(texts), 0.5)
+        hashed = _hasher()
+        return self.network.probability(np.stack([pool(hashed(t.as_py()), self.vectors) for t in texts])).astype(np.float64)
+
     def score(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, score) for every row of ``docs``: the chance of good quality.
-        Empty and NULL texts are scored by their length alone."""
-        shared = docs.sparkSession.sparkContext.broadcast((self.vectors, self.network))
+        """(doc_id, score) for every row of ``docs``."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashed, (vectors, network) = _hasher(), shared.value
             for batch in batches:
-                if batch.num_rows:
-                    x = np.stack([pool(hashed(t.as_py()), vectors) for t in batch["text"]])
-                    chance = network.probability(x) if network else np.full(len(x), 0.5)
-                    yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(chance.astype(np.float64))],
-                                                     names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.chances(batch["text"]))],
+                                                 names=["doc_id", "score"])
 
         return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
+    def keep(self, docs: DataFrame, least: float) -> DataFrame:
+        """The rows of ``docs``, with all columns, that score ``least`` or more."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(shared.value.chances(batch["text"]) >= least))
+
+        return docs.mapInArrow(run, docs.schema)
+
 
 def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
@@ -180,10 +193,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` without the rows that score below ``least``."""
-    scores = fit_quality(docs, labels).score(docs)
-    poor = scores.where(F.col("score") < least).select("doc_id").distinct()
-    return docs.join(poor, docs["doc_id"].eqNullSafe(poor["doc_id"]), "left_anti")
+    """``docs`` without the rows that score below ``least``. Each row is judged
+    by its own text, also where a doc_id is repeated or missing."""
+    return fit_quality(docs, labels).keep(docs, least)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -124,3 +124,14 @@ def test_digest_index_remembers_earlier_batches(spark):
     assert got == {(1, 5, False), (2, 8, False), (3, 3, True)}
     assert again.known().count() == 4
     assert exact_dedup.drop_copies(second.limit(0), again).count() == 0
+
+
+def test_rows_with_a_repeated_id_keep_their_own_texts(spark):
+    # Rows made up for the test; "digest" and "kept" clash with names used inside.
+    docs = spark.createDataFrame(
+        [(1, "a b", "x", 1), (2, "a  b", "x", 2), (2, "only here", "x", 3), (None, "a b", "x", 4), (None, "also only here", "x", 5),
+         (3, "sent twice", "x", 6), (3, "sent twice", "x", 6), (4, None, "x", 7), (5, "", "x", 8)],
+        "doc_id long, text string, digest string, kept int")
+    kept = exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark, run_dir(spark, "test-index"), buckets=4))
+    assert kept.columns == docs.columns
+    assert sorted(r.kept for r in kept.collect()) == [1, 3, 5, 6, 7]
