@@ -7,12 +7,14 @@ stored as a table next to the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.fieldmaps import apply_field_edits
 from ledgerline.operators.lookup import lookup_codes
 from ledgerline.operators.sheets import SKIPROWS, data_rows, header_rows
+from ledgerline.plans.prices import (
+    BENCHMARK, RETURN_SPREADS_SQL, ROLLING_MONTHS, ROLLING_RETURNS_SQL, clean_prices, monthly_report)
 from ledgerline.plans.sheets import KEY_COLUMN, WANTED, kind_profile
 from ledgerline.plans.workbooks import selected_files, stage_ingest
 from ledgerline.session import dataset_dir
@@ -20,7 +22,7 @@ from ledgerline.sources import store
 from ledgerline.sources.files import spread_files
 from ledgerline.sources.files import write_files as store_files
 from ledgerline.sources.tables import read_table, read_tables
-from ledgerline.sources.workbooks import export_blocks, sheet_block
+from ledgerline.sources.workbooks import decode_paths, export_blocks, sheet_block
 
 PROFILE_HEADER = ["column", "number", "text", "boolean", "date", "empty"]
 
@@ -54,8 +56,51 @@ def profile_blocks(rows: DataFrame, start_row: int = 1) -> DataFrame:
                        header=F.array(*[F.lit(h) for h in PROFILE_HEADER]))
 
 
+SPREAD_COLUMNS = ["month_return", "benchmark_return", "spread"]
+ROLLING_COLUMNS = [f"return_{n}m" for n in ROLLING_MONTHS]
+
+
+def returns_blocks(clean: DataFrame) -> DataFrame:
+    """Per month, the sheets 'Spreads' and 'Rolling' of its returns workbook:
+    one row per series, returns as unrounded numbers."""
+    report = monthly_report(clean).where(F.col("series") != BENCHMARK).select(
+        "*", F.format_string("Returns %s.xlsx", F.date_format("month", "yyyy-MM")).alias("file"),
+        F.row_number().over(Window.partitionBy("month").orderBy("series")).cast("long").alias("place"))
+
+    def sheet(name: str, idx: int, columns: list[str]):
+        return F.struct(F.lit(name).alias("sheet"), F.lit(idx).alias("idx"),
+                        F.array(*[F.lit(c) for c in ["series", *columns]]).alias("header"),
+                        F.array("series", *[F.col(c).cast("string") for c in columns]).alias("cells"),
+                        F.array(F.lit("text"), *[F.lit("number")] * len(columns)).alias("kinds"))
+
+    sheets = report.select("file", (F.col("place") - 1).alias("row_idx"), F.explode(F.array(
+        sheet("Spreads", 0, SPREAD_COLUMNS), sheet("Rolling", 1, ROLLING_COLUMNS))).alias("s"))
+    return sheet_block(sheets.select("file", "row_idx", "s.*"), block_idx=F.col("idx"), header=F.col("header"))
+
+
+def returns_in_workbooks(rows: DataFrame) -> DataFrame:
+    """What returns workbooks hold, from their decoded rows: per file and series
+    the values of both sheets and how many of them are stored as numbers."""
+    def value(sheet: str, at: int, name: str):
+        return F.max(F.when(F.col("sheet") == sheet, F.get("cells", F.lit(at)).cast("double"))).alias(name)
+
+    numbers = F.size(F.filter("kinds", lambda k: k == "number"))
+    return rows.where("row_idx > 0").groupBy("file", F.get("cells", F.lit(0)).alias("series")).agg(
+        *[value("Spreads", i, c) for i, c in enumerate(SPREAD_COLUMNS, 1)],
+        *[value("Rolling", i, c) for i, c in enumerate(ROLLING_COLUMNS, 1)], F.sum(numbers).alias("number_cells"))
+
+
 # Job entry points.
 
+def publish_returns_workbooks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one returns workbook per month, replacing those of the same name,
+    and return what they hold, read back from the stored files."""
+    out_dir = out_dir or dataset_dir(spark, base_dir, "exports", "returns")
+    manifest = export_blocks(returns_blocks(clean_prices(read_table(spark, base_dir, "prices"))),
+                             f"{out_dir}/files", f"{out_dir}/manifest")
+    return returns_in_workbooks(decode_paths(manifest, f"{out_dir}/files", path_col="name"))
+
+
 def export_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  start_row: int = 0) -> DataFrame:
     """Write each workbook's header and data rows as a one-sheet workbook with
@@ -138,3 +183,17 @@ def workbook_enrich_publish(spark: SparkSession, base_dir: str, out_dir: str | N
     items = catalog.select(F.col("path").alias("name"), "item")
     return manifest.join(items, "name").join(tagged, "item").select(
         "item", "name", "path", "bytes", F.try_element_at("fields", F.lit("Status")).alias("status"))
+
+
+#: What ``publish_returns_workbooks`` returns, in DuckDB's dialect.
+PUBLISH_RETURNS_WORKBOOKS_SQL = f"""
+WITH s AS ({RETURN_SPREADS_SQL}), r AS (
+  SELECT series, month, max(rolling_return) FILTER (months = 3) AS return_3m,
+         max(rolling_return) FILTER (months = 6) AS return_6m, max(rolling_return) FILTER (months = 12) AS return_12m
+  FROM ({ROLLING_RETURNS_SQL}) GROUP BY ALL)
+SELECT 'Returns ' || strftime(s.month, '%Y-%m') || '.xlsx' AS file, s.series, month_return, benchmark_return, spread,
+       return_3m, return_6m, return_12m,
+       (month_return IS NOT NULL)::BIGINT + (benchmark_return IS NOT NULL)::BIGINT + (spread IS NOT NULL)::BIGINT
+       + (return_3m IS NOT NULL)::BIGINT + (return_6m IS NOT NULL)::BIGINT + (return_12m IS NOT NULL)::BIGINT AS number_cells
+FROM s LEFT JOIN r USING (series, month)
+"""

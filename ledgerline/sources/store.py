@@ -54,9 +54,20 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(version)
 
 
+def new_version(path: str) -> str:
+    """Path of a version to write; it is current once it holds ``_SUCCESS``."""
+    return f"{path.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(version: str) -> None:
+    """Make a version that Spark's job commit didn't mark itself the current one."""
+    fs.write_bytes(f"{version}/_SUCCESS", b"")
+    _CREATED.add(version)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the table's new current version and return its path."""
-    version = f"{path.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

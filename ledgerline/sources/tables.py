@@ -29,6 +29,7 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("cells", T.ArrayType(_S)), ("kinds", T.ArrayType(_S))),
     "file_catalog": _schema(("item", _S), ("path", _S), ("name", _S), ("modified_at", _TS),
                             ("size_bytes", _L), ("fields", T.MapType(_S, _S))),
+    "file_contents": _schema(("path", _S), ("content", T.BinaryType())),
     "metadata_updates": _schema(("item", _S), ("field", _S), ("value", _S), ("seq", _L)),
     "code_map": _schema(("row_idx", _L), ("key", _S), ("key_kind", _S), ("value", _S),
                         ("value_kind", _S)),

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["departments", "employees", "app_users", "trips", "buyers", "buyer_orders", "activities",
-          "sheet_rows", "file_catalog", "metadata_updates", "code_map", "prices", "campaigns", "campaign_daily"]
+          "sheet_rows", "file_catalog", "metadata_updates", "code_map", "prices", "campaigns", "campaign_daily", "file_contents"]
 
 
 def _norm(value):
