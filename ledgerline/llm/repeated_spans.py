@@ -1,14 +1,18 @@
 """Remove passages that occur in more than one place of a corpus.
 
-From every sentence on, the shortest run of sentences with enough words is
-hashed. Runs with equal hashes are brought together over the whole corpus; the
-first place of each stays, and elsewhere the sentences of the run are removed.
+From every sentence on, and up to every sentence, the shortest run of sentences
+with enough words is hashed; together these cover a repeated passage from its
+first sentence to its last. Runs with equal hashes are brought together over the
+whole corpus; the first place of each stays, and elsewhere the sentences of the
+run are removed.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -27,22 +31,23 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in SENTENCE.finditer(text) if m.end() > m.start()]
 
 
+def shortest_runs(sizes: list[int], least_words: int) -> set[tuple[int, int]]:
+    """First sentence and end (exclusive) of the shortest runs with enough words
+    that begin or end at each sentence; ``sizes`` are the sentences' words."""
+    total = [0, *accumulate(sizes)]
+    begun = {(i, bisect_left(total, total[i] + least_words)) for i, n in enumerate(sizes) if n}
+    ended = {(bisect_right(total, total[i + 1] - least_words) - 1, i + 1) for i, n in enumerate(sizes) if n}
+    return {(first, end) for first, end in begun | ended if first >= 0 and end < len(total)}
+
+
 def _runs(least_words: int):
     def run(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
             text = row["text"] or ""
             words = [text[a:b].lower().split() for a, b in sentences(text)]
             digests = [xxhash.xxh3_128_digest(" ".join(w)) for w in words]
-            end = count = 0
-            for first in range(len(words)):
-                while count < least_words and end < len(words):
-                    count += len(words[end])
-                    end += 1
-                if count < least_words:
-                    break
-                if words[first]:
-                    yield xxhash.xxh3_128_digest(b"".join(digests[first:end])), row["doc_id"], first, end
-                count -= len(words[first])
+            for first, end in shortest_runs([len(w) for w in words], least_words):
+                yield xxhash.xxh3_128_digest(b"".join(digests[first:end])), row["doc_id"], first, end
 
     return run
 

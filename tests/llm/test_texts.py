@@ -121,6 +121,25 @@ def test_repeated_passages_stay_once(spark):
         assert "".join(t[a:b] for a, b in repeated_spans.sentences(t)) == t
 
 
+def test_repeated_passages_go_up_to_their_last_sentence(spark):
+    long, short = (" ".join(f"{name}{i}" for i in range(n)) + ". " for name, n in (("long", 30), ("short", 22)))
+    rest = [" ".join(f"{name}{i}" for i in range(40)) + "." for name in "abc"]
+    docs = spark.createDataFrame([(1, long + short + rest[0]), (2, long + short + rest[1]), (3, short + rest[2])], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(docs).collect()}
+    assert found == {1: long + short + rest[0], 2: rest[1], 3: short + rest[2]}
+
+
+def test_shortest_runs_cover_every_long_passage():
+    rng = random.Random(6)
+    for _ in range(300):
+        sizes = [rng.randrange(0, 30) for _ in range(rng.randrange(1, 12))]
+        runs = repeated_spans.shortest_runs(sizes, 25)
+        for a in range(len(sizes)):
+            for b in range(a + 1, len(sizes) + 1):
+                inside = {i for first, end in runs if a <= first and end <= b for i in range(first, end)}
+                assert inside >= {i for i in range(a, b) if sizes[i] and sum(sizes[a:b]) >= 25}
+
+
 def test_snapshots_collapse(spark):
     # Chat turns made up for the test.
     hello, answer, more = ("user", "hello"), ("assistant", "hi"), ("user", "more")
