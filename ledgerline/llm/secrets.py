@@ -26,7 +26,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: ``=`` belongs to a token only as padding at its end, not between a name and its value.
+LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:=+(?![A-Za-z0-9+/_=-]))?")
 HEX = re.compile(r"[0-9a-f]{16,}")
 HINTS = ("passw", "secret", "token", "api")
 
