@@ -80,9 +80,9 @@ def _verify(rows: Iterator[dict]) -> Iterator[tuple]:
         for hit in row["hits"]:
             item = hashed(hit["item"])
             start, end, equal = best_match(item, words, hit["shift"])
-            if equal >= min(LEAST_WORDS, item.size) and equal > found.get(hit["item_id"], (0,))[0]:
-                found[hit["item_id"]] = equal, start, end, item.size
-        for item_id, (equal, start, end, size) in found.items():
+            if equal >= min(LEAST_WORDS, item.size) and equal > found.get(hit["text_key"], (0,))[0]:
+                found[hit["text_key"]] = equal, start, end, item.size, hit["item_id"]
+        for equal, start, end, size, item_id in found.values():
             yield row["doc_id"], item_id, start, end, equal, equal / size
 
 
@@ -91,17 +91,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns a row per document and item: first_word and end_word in the
     document, equal_words, and share of the item. Case of A-Z and punctuation
-    don't count. Of benchmark items with equal texts, the one with the smallest
-    item_id is reported; items with fewer words than the longest mask can't be
-    told from ordinary phrases and are not searched. Rows without an id or a
-    text have no matches.
+    don't count. Every distinct text of the benchmark is an item, also where its
+    item_id is missing or repeated; of equal texts, the smallest item_id is
+    reported. Items with fewer words than the longest mask can't be told from
+    ordinary phrases and are not searched. Documents without an id or a text
+    have no matches.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("text")
-             .agg(F.min("item_id").alias("item_id")))
-    items = materialize(items.groupBy("item_id").agg(F.min("text").alias("text")), "benchmark-items")
-    seeds = materialize(items.mapInArrow(_windows("item_id"), "hash long, item_id long, position long"), "benchmark-seeds")
+    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = materialize(items.withColumn("text_key", F.xxhash64("text")), "benchmark-items")
+    seeds = materialize(items.mapInArrow(_windows("text_key"), "hash long, text_key long, position long"), "benchmark-seeds")
     unsigned = F.col("hash").bitwiseAND(F.lit(BITS - 1)), F.shiftrightunsigned("hash", 32).bitwiseAND(F.lit(BITS - 1))
     places = seeds.select(F.explode(F.array(*unsigned)).alias("bit")).distinct().toPandas()  # BITS rows at most
     bits = np.zeros(BITS, np.uint8)
@@ -110,9 +110,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     hits = (texts.mapInArrow(_windows("doc_id", bitmap), "hash long, doc_id long, position long")
             .join(seeds.withColumnRenamed("position", "item_position"), "hash")
-            .select("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
-    grouped = (materialize(hits, "seed-hits").join(items.withColumnRenamed("text", "item"), "item_id")
-               .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("hits")))
+            .select("doc_id", "text_key", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
+    grouped = (materialize(hits, "seed-hits").join(items.withColumnRenamed("text", "item"), "text_key")
+               .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "item_id", "shift", "item")).alias("hits")))
     return map_rows(texts.join(grouped, "doc_id"), _verify,
                     "doc_id long, item_id long, first_word long, end_word long, equal_words long, share double").distinct()
 

@@ -97,6 +97,15 @@ def test_leaks_tolerate_substitutions(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_of_items_with_repeated_or_missing_ids(spark):
+    items = [" ".join(f"{name}{i}" for i in range(20)) for name in "abc"]
+    docs = spark.createDataFrame([*enumerate(items), (3, "something else")], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, items[0]), (0, items[1]), (None, items[2])], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(0, 0), (1, 0), (2, None)}
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()] == [3]
+
+
 def test_leaks_match_brute_force(spark, sf001):
     """Whole items, looked for in every document."""
     plain = lambda name: f"lower(trim(regexp_replace(regexp_replace({name}.text, '[!-/:-@\\[-`{{-~]', ' ', 'g'), '\\s+', ' ', 'g')))"
