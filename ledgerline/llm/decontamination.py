@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import map_rows, materialize, read
+from ledgerline.llm.tables import map_rows, materialize, read, row_key
 from ledgerline.llm.words import WordHasher, mix, windows
 from ledgerline.session import ship_package
 
@@ -118,8 +118,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark passage. Rows are
+    judged by their own text, also where a doc_id is repeated or missing."""
+    rows = docs.select(row_key(docs).alias("doc_id"), "text")
+    found = find_leaks(rows, benchmark).select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(found, row_key(docs) == found["key"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

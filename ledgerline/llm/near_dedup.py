@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.tables import materialize, read
+from ledgerline.llm.tables import materialize, read, row_key
 from ledgerline.llm.words import WordHasher, mix, shingle_set
 from ledgerline.session import ship_package
 
@@ -266,9 +266,16 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
 
 def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one document, the one with the smallest doc_id, of each
-    group of similar ones. Rows without a doc_id stay."""
-    dropped = similar_documents(docs, rule).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    group of similar ones. Rows are judged by their own text, also where a
+    doc_id is repeated or missing; those that repeat both stay or go together."""
+    rows = docs.select(row_key(docs).alias("doc_id"), "text")
+    linked = similar_documents(rows, rule).select("component_id", F.col("doc_id").alias("key"))
+    copies = linked.where("component_id <> key")
+    groups = materialize(copies.unionByName(copies.select("component_id", F.col("component_id").alias("key")).distinct()), "near-copies")
+    ids = docs.select(row_key(docs).alias("key"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    first = groups.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("unnamed", "doc_id", "key")).alias("first"))
+    dropped = groups.select("key").join(first.select("first.key"), "key", "left_anti")
+    return docs.join(dropped, row_key(docs) == dropped["key"], "left_anti")
 
 
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

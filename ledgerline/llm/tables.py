@@ -60,6 +60,12 @@ def to_arrow(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def row_key(docs: DataFrame):
+    """A key for each row of ``docs``, made of its doc_id and text: rows that
+    share an id, or have none, are told apart by their texts."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def hashed_share(rows: DataFrame, key, limit: int) -> DataFrame:
     """All of ``rows``, or, if there are more than ``limit``, about that many:
     those whose ``key`` hashes low. Which ones doesn't depend on their order."""

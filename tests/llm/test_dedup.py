@@ -89,7 +89,10 @@ def test_near_copies_leave_one_of_each_group(spark):
                                   (3, "other", None, "c"), (None, text, None, "d")], SCHEMA)
     kept = near_dedup.drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.hub) for r in kept.collect()) == [(0, "d"), (1, "a"), (3, "c")]
+    assert sorted((r.doc_id or 0, r.hub) for r in kept.collect()) == [(1, "a"), (3, "c")]
+    # A text of its own stays beside a near copy under the same id, or without one.
+    docs = spark.createDataFrame([(1, text, None, "a"), (2, text + " end", None, "b"), (2, "other", None, "c"), (None, "more", None, "d")], SCHEMA)
+    assert sorted(r.hub for r in near_dedup.drop_near_copies(docs).collect()) == ["a", "c", "d"]
     assert near_dedup.drop_near_copies(docs.limit(0)).count() == 0
 
 

@@ -93,7 +93,10 @@ def test_leaks_tolerate_substitutions(spark):
     found = sorted(map(tuple, decontamination.find_leaks(docs, bench).collect()))
     assert [f[:2] for f in found] == [(1, 7), (2, 7)]
     assert found[0][2:] == (0, 30, 30, 1.0) and found[1][2:4] == (40, 70)
-    assert sorted(r.item_id for r in decontamination.drop_leaks(docs, bench).collect()) == ["c", "d", "e", "f"]
+    assert sorted(r.item_id for r in decontamination.drop_leaks(docs, bench).collect()) == ["c", "d", "e"]
+    # A clean text stays beside one with a benchmark passage under the same id.
+    same_id = spark.createDataFrame([(1, " ".join(item)), (1, noise[0])], "doc_id long, text string")
+    assert [r.text for r in decontamination.drop_leaks(same_id, bench).collect()] == [noise[0]]
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
