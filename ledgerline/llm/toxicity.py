@@ -64,21 +64,29 @@ def log_odds(everywhere: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np
 
 
 def segments(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends (exclusive) and totals of all highest-scoring segments.
+    """Starts, ends (exclusive) and totals of all maximal scoring segments.
 
-    A segment begins where the running total leaves its lowest value so far and
-    ends at its peak before the total falls below that value again. Linear time.
+    These are the segment with the highest total, then those found in the same
+    way on both sides of it, as long as totals are positive (Ruzzo and Tompa).
+    One pass over the runs of positive scores finds them in linear time.
     """
     total = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    low = np.minimum.accumulate(total)
-    height = total - low
-    turns = np.flatnonzero(height == 0)  # each begins an excursion, maybe an empty one
-    peaks = np.maximum.reduceat(height, turns)
-    some = peaks > 0
-    starts, peaks = turns[some], peaks[some]
-    stops = np.append(turns, height.size)[1:][some]
-    ends = np.array([s + int(np.argmax(height[s:e])) for s, e in zip(starts, stops)], np.int64)
-    return starts, ends, peaks
+    rising = np.concatenate([[False], total[1:] > total[:-1], [False]])
+    begins, stops = np.flatnonzero(rising[1:] & ~rising[:-1]), np.flatnonzero(rising[:-1] & ~rising[1:])
+    # Per candidate: start, end, the totals there, and the last one before it that starts lower.
+    found: list[tuple[int, int, float, float, int]] = []
+    for start, end, low, high in zip(begins.tolist(), stops.tolist(), total[begins].tolist(), total[stops].tolist()):
+        while True:
+            before = len(found) - 1
+            while before >= 0 and found[before][2] >= low:
+                before = found[before][4]
+            if before < 0 or found[before][3] >= high:
+                break
+            start, low = found[before][0], found[before][2]
+            del found[before:]
+        found.append((start, end, low, high, before))
+    starts, ends, lows, highs = (np.array([f[i] for f in found], t) for i, t in enumerate((np.int64, np.int64, float, float)))
+    return starts, ends, highs - lows
 
 
 @dataclass
