@@ -1,15 +1,17 @@
-"""Recognise licence notices, paragraph by paragraph.
+"""Recognise licence notices, alone in a paragraph or among other text.
 
 A sparse logistic regression over a paragraph's words and word pairs tells the
 licence families apart. It is trained on excerpts of each family's usual
 wording, with words exchanged and left out, against paragraphs of the corpus
 itself as an unknown class, and its probabilities are calibrated by temperature.
 What it predicts is confirmed by comparing the paragraph with the family's
-wording.
+wording. In a paragraph with other text, the same is done for each run of words
+that agrees best with a family's wording.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import hashed_share, map_rows, read
+from ledgerline.llm.toxicity import segments
 from ledgerline.llm.words import WordHasher, windows
 
 #: Usual wording of the notices of each family.
@@ -28,54 +31,79 @@ WORDING = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
+        "SPDX-License-Identifier: MIT",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
         "later version.",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0-only",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
         "conditions and the following disclaimer.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ],
     "CC-BY-NC": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
     ],
     "CC-BY-SA": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ],
 }
 
+#: Words that name each family.
+NAMES = {"MIT": "mit", "Apache-2.0": "apache", "GPL": "gnu gpl", "BSD": "bsd", "MPL-2.0": "mozilla mpl", "CC-BY": "cc creative",
+         "CC-BY-NC": "cc creative", "CC-BY-SA": "cc creative"}
+
 SLOTS = 1 << 12
 EXCERPTS = 300  # made of each family
 #: Corpus paragraphs that stand for the unknown class, at most.
 UNKNOWN_ROWS = 4_000
 #: Share of a paragraph's words and pairs that the family's wording must hold.
 LEAST_COMMON = 0.6
+#: What a word or pair adds to a run if the wording holds it, and if not: runs
+#: with a positive total have more than LEAST_COMMON in common.
+HELD, OTHER = 2.0, -3.0
+#: Least total of a run among other text that names its family, and of one that doesn't.
+LEAST_NAMED, LEAST_UNNAMED = 6.0, 40.0
+#: The words of a text as WordHasher separates them with ``marks="space"``.
+WORD = re.compile(r"[^\t-\r !-/:-@\[-`{-~]+")
 
 
 def _features(hashed: WordHasher, text: str) -> np.ndarray:
-    """Hashes of the paragraph's words and word pairs."""
+    """Hashes of the paragraph's words, each pair between its two words."""
     words = hashed(text)
-    return np.concatenate([words, windows(words, 2)])
+    found = np.empty(max(0, 2 * words.size - 1), np.uint64)
+    found[::2], found[1::2] = words, windows(words, 2)
+    return found
 
 
 def _slots(features: np.ndarray) -> np.ndarray:
@@ -101,6 +129,8 @@ class LicenceModel:
     offsets: np.ndarray
     temperature: float
     wording: dict[str, np.ndarray]
+    known: np.ndarray  # sorted, its last value stands for none
+    marks: np.ndarray  # of each known feature, a bit for each wording with it, then for each family it names
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For the unknown class, then each family."""
@@ -120,11 +150,59 @@ class LicenceModel:
         return (family, float(chances[best]), common) if common >= LEAST_COMMON else None
 
 
+    def notices(self, features: np.ndarray) -> list[tuple]:
+        """First word, end, family, probability and common share of each notice;
+        one that fills most of the paragraph has the whole of it."""
+        at = np.searchsorted(self.known, features)
+        marks = np.where(self.known[at] == features, self.marks[at], 0)
+        held = marks != 0
+        common = np.count_nonzero(held)
+        whole = self.recognise(features) if common >= LEAST_COMMON * features.size else None
+        named = np.bitwise_or.reduce(marks) >> len(self.families)
+        runs = []
+        if named or HELD * common >= LEAST_UNNAMED:
+            total = np.cumsum(np.where(held, HELD, OTHER))
+            most = (total - np.minimum(np.minimum.accumulate(total), 0)).max()
+            if most >= (LEAST_NAMED if named else LEAST_UNNAMED):
+                searched = [k for k in range(len(self.families)) if most >= LEAST_UNNAMED or named >> k & 1]
+                runs = self._runs(features, marks, searched)
+        if whole and all(run[2] == whole[0] for run in runs):
+            return [(0, features.size // 2 + 1, *whole)]
+        return runs
+
+    def _runs(self, features: np.ndarray, marks: np.ndarray, searched: list[int]) -> list[tuple]:
+        """The runs that agree best with a wording, as long as one is left."""
+        scores = {k: np.where(marks >> k & 1, HELD, OTHER) for k in searched}
+        runs = []
+        while True:
+            found = []
+            for k in searched:
+                names = np.concatenate([[0], np.cumsum(marks >> (len(self.families) + k) & 1)])
+                starts, ends, totals = segments(scores[k])
+                good = totals >= np.where(names[ends] > names[starts], LEAST_NAMED, LEAST_UNNAMED)
+                found += zip(totals[good].tolist(), (-starts[good]).tolist(), ends[good].tolist())
+            if not found:
+                return sorted(runs)
+            taken = np.zeros(features.size, bool)
+            for _, a, b in sorted(found, reverse=True):
+                a, free = -a, not taken[-a:b].any()
+                taken[a:b] = True  # what overlaps a better run is searched again without it
+                if not free:
+                    continue
+                notice = self.recognise(features[a:b])
+                if notice:
+                    runs.append(((a + 1) // 2, (b + 1) // 2, *notice))
+                for k in searched:
+                    scores[k][a:b] = OTHER * features.size  # no other run reaches across
+
+
 def train(unknown: list[str], seed: int = 11) -> LicenceModel:
     """Fit the classifier on made excerpts of all families and on ``unknown``."""
     rng, hashed = np.random.default_rng(seed), WordHasher(marks="space")
     wording = {f: np.unique(np.concatenate([_features(hashed, t) for t in texts])) for f, texts in WORDING.items()}
     known = np.unique(np.concatenate(list(wording.values())))
+    held = [*wording.values(), *(hashed(names) for names in NAMES.values())]
+    marks = sum(np.isin(known, features).astype(np.int64) << k for k, features in enumerate(held))
     rows = [(_features(hashed, t), k + 1) for k, texts in enumerate(WORDING.values()) for t in excerpts(rng, texts, EXCERPTS)]
     plain = [_features(hashed, t) for t in [*unknown, "", "All rights reserved.", "See the license terms of the vendor."]]
     rows += [(x, 0) for x in plain if not x.size or np.isin(x, known).mean() < LEAST_COMMON]
@@ -147,16 +225,17 @@ def train(unknown: list[str], seed: int = 11) -> LicenceModel:
         s = (scores - scores.max(axis=1, keepdims=True)) / temperature
         return float((np.log(np.exp(s).sum(axis=1)) - (s * target[held]).sum(axis=1)).mean())
 
-    return LicenceModel(list(WORDING), w, b, float(min(np.exp(np.linspace(-1.5, 1.5, 31)), key=loss)), wording)
+    return LicenceModel(list(WORDING), w, b, float(min(np.exp(np.linspace(-1.5, 1.5, 31)), key=loss)), wording,
+                        np.append(known, np.uint64(2 ** 64 - 1)), np.append(marks, 0))
 
 
 def find_licences(docs: DataFrame, limit: int = UNKNOWN_ROWS) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text).
 
-    Returns a row per notice: doc_id, start and end of the paragraph in code
-    points, licence family, probability, and the share of the paragraph's words
-    and word pairs that the family's wording holds. Paragraphs are lines; NULL
-    and empty texts have none. The unknown class is learned from one line each
+    Returns a row per notice: doc_id, its start and end in code points, licence
+    family, probability, and the share of its words and word pairs that the
+    family's wording holds. Paragraphs are lines; a notice that fills most of
+    one has the whole line. NULL and empty texts have none. The unknown class is learned from one line each
     of at most ``limit`` documents, chosen by their hash.
     """
     lines = F.split("text", "\n")
@@ -169,9 +248,13 @@ def find_licences(docs: DataFrame, limit: int = UNKNOWN_ROWS) -> DataFrame:
         for row in rows:
             start = 0
             for line in (row["text"] or "").split("\n"):
-                found = model.value.recognise(_features(hashed, line)) if line else None
-                if found:
-                    yield row["doc_id"], start, start + len(line), *found
+                features = _features(hashed, line)
+                found = model.value.notices(features) if features.size else []
+                words = [m.span() for m in WORD.finditer(line)] if found else []
+                for first, end, *notice in found:
+                    whole = end - first == len(words)
+                    yield (row["doc_id"], start if whole else start + words[first][0],
+                           start + (len(line) if whole else words[end - 1][1]), *notice)
                 start += len(line) + 1
 
     return map_rows(docs.select("doc_id", "text"), run,
