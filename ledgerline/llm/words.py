@@ -46,14 +46,17 @@ class WordHasher:
 
     ``fold`` treats A-Z as a-z. ``marks`` says what ASCII punctuation is: part
     of the word it touches (``"word"``), a separator (``"space"``), or a word
-    of its own for each run (``"own"``). ``prefix`` hashes only so many leading
+    of its own for each run (``"own"``); ``"all"`` makes it and all control
+    characters separators. ``prefix`` hashes only so many leading
     bytes of each word.
     """
 
     def __init__(self, fold: bool = True, marks: str = "word"):
         self._values = _FOLDED if fold else _CASED
         self._kind = _KIND.copy()
-        self._kind[_MARKS] = {"word": 1, "space": 0, "own": 2}[marks]
+        self._kind[_MARKS] = {"word": 1, "space": 0, "own": 2, "all": 0}[marks]
+        if marks == "all":
+            self._kind[[*range(32), 127]] = 0
 
     def _pieces(self, text: str | None):
         """The text's bytes in pieces of at most SEGMENT, cut between words; only
