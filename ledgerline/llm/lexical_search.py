@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import materialize, read
-from ledgerline.llm.words import WordHasher
+from ledgerline.llm.words import WordHasher, spans
 from ledgerline.session import ship_package
 
 #: Documents returned for each query.
@@ -70,13 +70,6 @@ def _vectors(known: np.ndarray):
     return run
 
 
-def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions from each start to its end, and where each span begins among them."""
-    sizes = ends - starts
-    begins = np.cumsum(sizes) - sizes
-    return np.repeat(starts - begins, sizes) + np.arange(int(sizes.sum())), begins
-
-
 class Shard:
     """The blocked index of some documents.
 
@@ -113,7 +106,7 @@ class Shard:
             order = np.argsort(nearest, kind="stable")
             members, nearest = members[order], nearest[order]
             starts = np.flatnonzero(np.diff(nearest, prepend=-1))
-            entries, _ = _spans(self.at[members], self.at[members + 1])
+            entries, _ = spans(self.at[members], self.at[members + 1])
             block = np.repeat(np.repeat(np.arange(starts.size), np.diff(np.append(starts, members.size))),
                               self.at[members + 1] - self.at[members])
             partners = self._partners(int(self.held[i]))
@@ -132,7 +125,7 @@ class Shard:
         return self._blocks[i]
 
     def score(self, members: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        entries, begins = _spans(self.at[members], self.at[members + 1])
+        entries, begins = spans(self.at[members], self.at[members + 1])
         return np.add.reduceat(self.weights[entries] * factors[self.terms[entries]], begins)
 
     def search(self, query: dict[int, float], factors: np.ndarray, best: list[tuple[float, int]], size: int) -> list[tuple[float, int]]:

@@ -10,11 +10,12 @@ two documents shows as a shared signature, and none is missed.
 
 Sets are compared within bands of sizes; a set joins its own band and the one
 below, where its smaller partners are. Documents with a common signature are
-then compared exactly, on their full sets, around the first document of the
-signature. A group of any number of copies is thereby spread over as many
-signatures as its documents have, equal sets are compared once, and groups too
-large for a task are compared in blocks: each with the group's first document,
-then only what that left unconnected with the rest.
+grouped around the first document of the signature. Parity sketches of a few
+bytes show which of them differ too much from all others; only what is left is
+compared exactly, on the full sets. A group of any number of copies is thereby
+spread over as many signatures as its documents have, equal sets are compared
+once, and groups too large for a task are compared in blocks: each with the
+group's first document, then only what that left unconnected with the rest.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.tables import materialize, read, row_key
-from ledgerline.llm.words import WordHasher, mix, shingle_set
+from ledgerline.llm.words import WordHasher, mix, shingle_set, spans
 from ledgerline.session import ship_package
 
 #: Shingles of one block of documents in an exact comparison: what a task holds.
 BLOCK_SHINGLES = 4_000_000
+#: Documents of a group whose sketches are compared pair by pair; larger groups skip the sketches.
+SKETCHED_GROUP = 1000
+#: Distinct sets that a task remembers, to send the signatures of equal ones once.
+REMEMBERED_SETS = 200_000
 
 
 @dataclass(frozen=True)
@@ -106,31 +111,92 @@ def signatures(shingles: np.ndarray, rule: Similarity) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each of some hash cells, at least as many as shingles, whether it
+    holds an odd number of them. Sketches of two sets differ in no more cells
+    than the sets differ in elements; see ``sketches_allow``."""
+    cells = max(64, 1 << int(shingles.size).bit_length())
+    counts = np.bincount((mix(shingles) & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def sketches_allow(a: tuple[int, int, int], b: tuple[int, int, int], percent: int) -> bool:
+    """Whether two sets may be similar, given each one's size, number of cells
+    and sketch as a number."""
+    (size_a, cells_a, x), (size_b, cells_b, y) = a, b
+    while cells_a != cells_b:  # fold the longer sketch
+        if cells_a < cells_b:
+            cells_a, x, cells_b, y = cells_b, y, cells_a, x
+        cells_a //= 2
+        x = (x >> cells_a) ^ (x & ((1 << cells_a) - 1))
+    return (x ^ y).bit_count() * (100 + percent) <= (size_a + size_b) * (100 - percent)
+
+
 def _signature_rows(rule: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = WordHasher()
+        hashed, known = WordHasher(), {}
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 ids, whole, lists = part["doc_id"].to_numpy(zero_copy_only=False), [], []
-                for doc, text in zip(ids, part["text"]):
+                for doc, text in zip(ids.tolist(), part["text"]):
                     shingles = shingle_set(hashed(text.as_py()), rule.words)
-                    if shingles.size:
-                        whole.append((mix(shingles).sum(dtype=np.uint64), shingles.sum(dtype=np.uint64) | np.uint64(1),
-                                      shingles.size))
-                        lists.append(signatures(shingles, rule))
-                    else:  # linked with nothing: a set of its own
-                        whole.append((mix(np.array([doc]).astype(np.uint64))[0], np.uint64(0), 0))
-                        lists.append(np.empty(0, np.uint64))
+                    own = int(mix(np.array([doc]).astype(np.uint64))[0])
+                    lists.append(np.empty(0, np.uint64))
+                    if not shingles.size:  # linked with nothing: a set of its own
+                        whole.append((own, 0, 0, None, None))
+                        continue
+                    content = int(mix(shingles).sum(dtype=np.uint64)), int(shingles.sum(dtype=np.uint64)) | 1
+                    if content in known:  # its signatures have been sent
+                        whole.append((own, 0, shingles.size, parity_sketch(shingles), known[content]))
+                        continue
+                    if len(known) == REMEMBERED_SETS:
+                        known.clear()
+                    known[content] = doc
+                    whole.append((*content, shingles.size, parity_sketch(shingles), None))
+                    lists[-1] = signatures(shingles, rule)
                 sizes = [s.size for s in lists]
                 n = sum(sizes)
-                tops, checks, counts = (np.array(c) for c in zip(*whole))
+                tops, checks, counts, sketches, copied = zip(*whole)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([tops, *lists]).view(np.int64)),
-                    pa.array(np.concatenate([checks, np.zeros(n, np.uint64)]).view(np.int64)),
+                    pa.array(np.concatenate([np.array(tops, np.uint64), *lists]).view(np.int64)),
+                    pa.array(np.concatenate([np.array(checks, np.uint64), np.zeros(n, np.uint64)]).view(np.int64)),
                     pa.array(np.concatenate([ids, np.repeat(ids, sizes)]).astype(np.int64)),
                     pa.array(np.concatenate([counts, np.full(n, -1)]).astype(np.int64)),
-                ], names=["signature", "tag", "doc_id", "n_shingles"])
+                    pa.concat_arrays([pa.array(sketches, pa.binary()), pa.nulls(n, pa.binary())]),
+                    pa.concat_arrays([pa.array(copied, pa.int64()), pa.nulls(n, pa.int64())]),
+                ], names=["signature", "tag", "doc_id", "n_shingles", "sketch", "copy_of"])
+
+    return run
+
+
+def _possible(percent: int):
+    """Of rows sorted by hub, those with a possible partner in their group."""
+    def alive(group: list[tuple]) -> list[int]:
+        known = [(n, 8 * len(s), int.from_bytes(s, "little")) if s else None for _, _, n, s in group]
+        paired = [k is None for k in known]
+        for i, own in enumerate(known):
+            if not paired[i]:
+                for j, other in enumerate(known):
+                    if i != j and (other is None or sketches_allow(own, other, percent)):
+                        paired[i] = paired[j] = True
+                        break
+        return [member for (_, member, _, _), p in zip(group, paired) if p]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            for batch in batches:
+                yield from zip(*(c.to_pylist() for c in batch.columns))
+
+        hubs, members = [], []
+        for hub, group in groupby(rows(), key=lambda r: r[0]):
+            found = alive(list(group))
+            hubs += [hub] * len(found)
+            members += found
+            if len(hubs) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(members, pa.int64())], names=["hub", "member"])
+                hubs, members = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(members, pa.int64())], names=["hub", "member"])
 
     return run
 
@@ -138,32 +204,54 @@ def _signature_rows(rule: Similarity):
 def link_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set that links reach among ``sets``.
 
-    Walks the links breadth first. A set's overlaps with all others are counted
-    through the positions of its shingles; the walk ends once all are reached.
+    Walks the links breadth first. Of two linked sets, ordered by how rare their
+    shingles are in the group, the rarest ones of each have one in common: as
+    many as may be missing from the other set, and one more. Only sets that
+    share such a shingle are compared, so texts that have no more than a
+    template in common cost no more than their number.
     """
     sizes = np.array([s.size for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    values, code = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(code, kind="stable")
-    ends = np.cumsum(np.bincount(code, minlength=values.size))
     at = np.concatenate([[0], np.cumsum(sizes)])
-    label, left = np.full(len(sets), -1), len(sets)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    code = np.argsort(np.argsort(often, kind="stable"))[code]  # numbered from the rarest
+    by_rarity = np.lexsort((code, owner))
+    code = code[by_rarity]
+    rare = np.arange(code.size) - at[owner] < (sizes - -(-percent * sizes // 100) + 1)[owner]
+    holders, held = owner[rare], code[rare]
+    order = np.argsort(held, kind="stable")
+    holders = holders[order]
+    ends = np.cumsum(np.bincount(held, minlength=often.size))
+    begins = np.concatenate([[0], ends[:-1]])
+    waiting = ends - begins  # holders of a rare shingle that no link has reached
+    prefix = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(sets)))])
+    label, marked = np.full(len(sets), -1), np.zeros(often.size, bool)
+
+    def reach(found: np.ndarray, first: int) -> None:
+        label[found] = first
+        np.subtract.at(waiting, held[spans(prefix[found], prefix[found + 1])[0]], 1)
+
     for first in range(len(sets)):
         if label[first] >= 0:
             continue
-        label[first], queue, left = first, [first], left - 1
-        while queue and left:
+        reach(np.array([first]), first)
+        queue = [first]
+        while queue:
             i = queue.pop()
-            mine = code[at[i]:at[i + 1]]
-            shared = np.zeros(len(sets), np.int64)
-            begins = np.where(mine > 0, ends[mine - 1], 0)
-            lengths = ends[mine] - begins
-            step = np.repeat(begins - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-            shared += np.bincount(owner[order[step + np.arange(step.size)]], minlength=len(sets))
-            linked = (100 * shared >= percent * (sizes[i] + sizes - shared)) & (label < 0)
-            label[linked] = first
-            left -= int(linked.sum())
-            queue.extend(np.flatnonzero(linked).tolist())
+            mine = held[prefix[i]:prefix[i + 1]]
+            mine = mine[waiting[mine] > 0]
+            if not mine.size:
+                continue
+            near = np.unique(holders[spans(begins[mine], ends[mine])[0]])
+            near = near[label[near] < 0]
+            marked[code[at[i]:at[i + 1]]] = True
+            entries, starts = spans(at[near], at[near + 1])
+            shared = np.add.reduceat(marked[code[entries]], starts, dtype=np.int64)
+            marked[code[at[i]:at[i + 1]]] = False
+            linked = near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]
+            if linked.size:
+                reach(linked, first)
+                queue.extend(linked.tolist())
     return label
 
 
@@ -184,6 +272,17 @@ def _compare(rule: Similarity):
     return run
 
 
+def _with_partners(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """``members`` (hub, member) without those whose sketches differ too much
+    from all others of their group. Signatures are also shared by chance, and
+    this spares most of those documents' texts the way to the comparison."""
+    sizes = materialize(members.groupBy("hub").agg((F.count(F.lit(1)) > SKETCHED_GROUP).alias("large")), "hub-sizes")
+    members = members.join(sizes, "hub")
+    small = (members.where("NOT large").join(sets, "member").select("hub", "member", "n_shingles", "sketch")
+             .repartition("hub").sortWithinPartitions("hub").mapInArrow(_possible(rule.percent), "hub long, member long"))
+    return materialize(small.unionByName(members.where("large").select("hub", "member")), "possible-partners")
+
+
 def _blocks_of(shingles):
     return F.coalesce(F.ceil(F.sum(shingles) / BLOCK_SHINGLES), F.lit(0)).cast("int")
 
@@ -241,14 +340,23 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    rows = texts.mapInArrow(_signature_rows(rule), "signature long, tag long, doc_id long, n_shingles long")
+    rows = texts.mapInArrow(_signature_rows(rule), "signature long, tag long, doc_id long, n_shingles long, sketch binary, copy_of long")
     same = Window.partitionBy("signature", "tag").orderBy("doc_id")
     met = materialize(
         rows.withColumn("first_id", F.first("doc_id").over(same)).where("n_shingles >= 0 OR first_id < doc_id")
-        .select("doc_id", "first_id", "n_shingles").distinct(), "signature-groups")
-    classes = met.where("n_shingles >= 0").groupBy("doc_id").agg(
-        F.min("first_id").alias("class_id"), F.max("n_shingles").alias("n_shingles"))
-    classes = materialize(classes, "shingle-classes")
+        .select("doc_id", "first_id", "n_shingles", "sketch", "copy_of").distinct(), "signature-groups")
+    sets = met.where("n_shingles >= 0")
+    # A set's other copies in a task take the class of the one whose signatures were sent.
+    sent = materialize(sets.where("copy_of IS NULL").groupBy("doc_id").agg(F.min("first_id").alias("class_id")), "sent-classes")
+    copies = (sets.where("copy_of IS NOT NULL").select("doc_id", "n_shingles", "sketch", F.col("copy_of").alias("sent_id"))
+              .join(sent.withColumnRenamed("doc_id", "sent_id"), "sent_id").drop("sent_id"))
+    known = sets.where("copy_of IS NULL").select("doc_id", F.col("first_id").alias("class_id"), "n_shingles", "sketch").unionByName(copies)
+    one_text = F.min("sketch") == F.max("sketch")
+    classes = known.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_shingles").alias("n_shingles"),
+                                          F.when(one_text, F.min("sketch")).alias("sketch"))
+    least = classes.groupBy("class_id").agg(F.min("doc_id").alias("least_id"))
+    classes = materialize(classes.join(least, "class_id").select(
+        "doc_id", F.least("class_id", "least_id").alias("class_id"), "n_shingles", "sketch"), "shingle-classes")
 
     # Pairs of a document and the first one of a shared signature, by class.
     name = classes.select("doc_id", "class_id")
@@ -258,8 +366,8 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
              .where("member <> class_id").select(F.col("class_id").alias("hub"), "member").distinct())
     pairs = materialize(pairs, "candidate-pairs")
     members = pairs.unionByName(pairs.select("hub", F.col("hub").alias("member")).distinct())
-    sizes = classes.select(F.col("doc_id").alias("member"), "n_shingles")
-    found = _linked(members, sizes, texts, rule)
+    sets = classes.select(F.col("doc_id").alias("member"), "n_shingles", "sketch")
+    found = _linked(_with_partners(members, sets, rule), sets.drop("sketch"), texts, rule)
     return classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "n_shingles", "class_id", F.coalesce("component", "class_id").alias("component_id"))
 

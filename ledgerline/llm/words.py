@@ -114,3 +114,10 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     if 0 < words.size < size:
         return windows(words, words.size)
     return np.unique(windows(words, size))
+
+
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start to its end, and where each span begins among them."""
+    sizes = ends - starts
+    begins = np.cumsum(sizes) - sizes
+    return np.repeat(starts - begins, sizes) + np.arange(int(sizes.sum())), begins

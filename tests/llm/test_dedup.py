@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import exact_dedup, near_dedup
-from ledgerline.llm.words import SEGMENT, WordHasher, shingle_set
+from ledgerline.llm.words import SEGMENT, WordHasher, shingle_set, spans
 from ledgerline.session import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, hub string"
@@ -138,3 +138,33 @@ def test_rows_with_a_repeated_id_keep_their_own_texts(spark):
     kept = exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark, run_dir(spark, "test-index"), buckets=4))
     assert kept.columns == docs.columns
     assert sorted(r.kept for r in kept.collect()) == [1, 3, 5, 6, 7]
+
+
+def test_sketches_never_part_similar_sets():
+    rng = np.random.default_rng(9)
+    parted = 0
+    for _ in range(2000):
+        a = np.unique(rng.integers(0, 1 << 63, int(rng.integers(1, 700))).astype(np.uint64))
+        kept = a[rng.random(a.size) < rng.uniform(0.7, 1)]
+        b = np.unique(np.concatenate([kept, rng.integers(0, 1 << 63, int(rng.integers(0, 1 + a.size // 5))).astype(np.uint64)]))
+        if not b.size:
+            continue
+        known = [(s.size, 8 * len(k), int.from_bytes(k, "little")) for s in (a, b) for k in [near_dedup.parity_sketch(s)]]
+        shared = np.intersect1d(a, b).size
+        linked = 100 * shared >= 80 * (a.size + b.size - shared)
+        possible = near_dedup.sketches_allow(*known, 80)
+        assert possible or not linked
+        parted += not possible
+    assert parted > 200
+
+
+def test_texts_that_share_a_template_are_not_compared_pair_by_pair(monkeypatch):
+    rng = np.random.default_rng(4)
+    template = rng.integers(0, 1 << 63, 100).astype(np.uint64)
+    sets = [np.unique(np.concatenate([template, rng.integers(0, 1 << 63, 60).astype(np.uint64)])) for _ in range(500)]
+    sets[40] = np.concatenate([sets[7][:-3], sets[40][:1]])
+    looked_at = []
+    monkeypatch.setattr(near_dedup, "spans", lambda a, b: looked_at.append(int((b - a).sum())) or spans(a, b))
+    label = near_dedup.link_within(sets, 80)
+    assert label[40] == 7 and len(set(label.tolist())) == 499
+    assert sum(looked_at) < 3 * sum(s.size for s in sets)
