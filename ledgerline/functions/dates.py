@@ -19,3 +19,9 @@ def week_start(day: Column) -> Column:
 def month_index(day: Column) -> Column:
     """Months since year 0, so that calendar-month distance is subtraction."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def utc_day(moment: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    micros, day = F.unix_micros(moment), 86_400 * 1_000_000
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))

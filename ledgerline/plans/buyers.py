@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import month_start, utc_day
 from ledgerline.operators.absence import not_exists, not_in
 from ledgerline.sources.tables import read_table, read_tables
 
@@ -85,10 +86,10 @@ GROUP BY b.buyer_id, b.name
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """Per month of first order and number of months after it, how many of the
+    """Per month (UTC) of first order and number of months after it, how many of the
     cohort's buyers ordered. Orders without a buyer are left out."""
     months = (orders.where("buyer_id IS NOT NULL")
-              .select("buyer_id", F.trunc("ordered_at", "month").alias("month")).distinct())
+              .select("buyer_id", month_start(utc_day(F.col("ordered_at"))).alias("month")).distinct())
     first = months.groupBy("buyer_id").agg(F.min("month").alias("cohort"))
     active = months.join(first, "buyer_id").groupBy(
         "cohort", F.months_between("month", "cohort").cast("int").alias("months_later")).agg(

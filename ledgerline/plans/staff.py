@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.collation import comparing
 from ledgerline.operators.ranking import dense_rank_desc, top_k_with_ties
 from ledgerline.sources.tables import read_tables
 
@@ -47,23 +48,26 @@ def staff_with_departments(departments: DataFrame, employees: DataFrame) -> tupl
     return rows, named.unionByName(empty.select("department_name", "salary"))
 
 
-def rank_top_earners(departments: DataFrame, employees: DataFrame, k: int = 3) -> DataFrame:
+def rank_top_earners(departments: DataFrame, employees: DataFrame, k: int = 3, collation: str | None = None) -> DataFrame:
     """Staff on one of the k highest distinct salaries of their department name.
 
     Departments sharing an exact name rank together; unassigned staff and
     NULL-named departments form one NULL group, labelled 'Missing Department'.
-    Ranking happens on the raw name, the label is applied afterwards.
+    Ranking happens on the raw name, the label is applied afterwards. With a
+    ``collation`` such as ``UTF8_LCASE``, names that it holds equal rank together
+    and each row keeps its own spelling.
     """
-    rows, salaries = staff_with_departments(departments, employees)
+    rows, salaries = staff_with_departments(comparing(departments, collation, "name"), employees)
     ranked = top_k_with_ties(rows, ["department_name"], "salary", k, "salary_rank", salaries)
     return ranked.select(
         F.coalesce("department_name", F.lit(MISSING_DEPARTMENT)).alias("department"),
         "employee", "salary")
 
 
-def rank_salaries(departments: DataFrame, employees: DataFrame) -> DataFrame:
-    """Every joined row with its dense salary rank inside its department name."""
-    rows, salaries = staff_with_departments(departments, employees)
+def rank_salaries(departments: DataFrame, employees: DataFrame, collation: str | None = None) -> DataFrame:
+    """Every joined row with its dense salary rank inside its department name,
+    names being compared by ``collation`` if given."""
+    rows, salaries = staff_with_departments(comparing(departments, collation, "name"), employees)
     ranked = dense_rank_desc(rows, ["department_name"], "salary", "salary_rank", salaries)
     return ranked.select(
         "dept_id", "emp_id",

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.collation import comparing
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.sketches import SKETCH_LG_K, distinct_estimate
 from ledgerline.functions.ratios import round_half_up_ratio, safe_ratio
@@ -63,8 +64,13 @@ def with_party_status(trips: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def cancellation_rate_by_day(trips: DataFrame, users: DataFrame,
-                             lo: dt.date = DEFAULT_RANGE[0], hi: dt.date = DEFAULT_RANGE[1]) -> DataFrame:
-    """Share of eligible trips cancelled per request day, rounded half up to 2 places."""
+                             lo: dt.date = DEFAULT_RANGE[0], hi: dt.date = DEFAULT_RANGE[1],
+                             collation: str | None = None) -> DataFrame:
+    """Share of eligible trips cancelled per request day, rounded half up to 2 places.
+
+    Roles, ban flags and statuses must match exactly, or by ``collation`` if given.
+    """
+    trips, users = comparing(trips, collation, "status"), comparing(users, collation, "role", "banned")
     in_range = trips.where(F.col("request_at").between(F.lit(lo), F.lit(hi)))
     daily = eligible_trips(in_range, users).groupBy("request_at").agg(
         F.count("status").alias("n"),

@@ -61,6 +61,9 @@ class FileTables:
             self._loads.remove(load)
 
     def read(self, name: str, schema: str) -> DataFrame:
-        """The current rows of the table ``name``; empty before the first load."""
+        """The current rows of the table ``name``; empty before the first load.
+        Only the folders of loads that a file still uses are read."""
         rows = store.read_partitioned(self.spark, f"{self.path}/{name}", f"{schema}, load string")
-        return rows.join(self.index().select("file", "load"), ["file", "load"], "left_semi").drop("load")
+        index = self.index().select("file", "load")
+        used = [row.load for row in index.select("load").distinct().collect()]
+        return rows.where(F.col("load").isin(used)).join(index, ["file", "load"], "left_semi").drop("load")

@@ -54,6 +54,19 @@ def list_names(path: str, dirs_only: bool = False) -> list[str]:
             if not dirs_only or i.type == pafs.FileType.Directory]
 
 
+def list_files(path: str) -> list[tuple[str, int, int]]:
+    """Name, modification time (ms since 1970) and length of the files directly
+    under ``path`` (empty if it does not exist)."""
+    if not is_dir(path):
+        return []
+    fs, hpath = _hadoop(path)
+    if fs is not None:
+        return [(s.getPath().getName(), s.getModificationTime(), s.getLen()) for s in fs.listStatus(hpath) if s.isFile()]
+    afs, apath = _arrow(path)
+    return [(i.base_name, i.mtime_ns // 1_000_000, i.size) for i in afs.get_file_info(pafs.FileSelector(apath))
+            if i.type == pafs.FileType.File]
+
+
 def write_bytes(path: str, data: bytes) -> None:
     """Create or replace the file at ``path`` with ``data``."""
     fs, hpath = _hadoop(path)

@@ -12,7 +12,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["departments", "employees", "app_users", "trips", "buyers", "buyer_orders", "activities",
-          "sheet_rows", "file_catalog", "metadata_updates", "code_map", "prices", "campaigns", "campaign_daily", "file_contents"]
+          "sheet_rows", "file_catalog", "metadata_updates", "code_map", "prices", "campaigns", "campaign_daily", "file_contents",
+          "documents", "embeddings", "pages", "benchmark", "labels", "conversations", "delivered_documents"]
 
 
 def _norm(value):

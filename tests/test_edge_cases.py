@@ -359,3 +359,17 @@ def test_price_load_writes_the_quarantined_rows(spark, odd, scratch):
     invalid = read_table(spark, odd, "prices").where("price IS NULL OR price <= 0")
     assert stored.count() > 0
     assert stored.exceptAll(invalid).count() == invalid.exceptAll(stored).count() == 0
+
+
+def test_names_rank_together_by_collation_only_on_request(spark):
+    departments = spark.createDataFrame([(1, "Sales"), (2, "sales"), (3, None)], "dept_id long, name string")
+    employees = spark.createDataFrame([(1, "a", 30, 1), (2, "b", 20, 2), (3, "c", 10, 1)],
+                                      "emp_id long, name string, salary long, dept_id long")
+
+    def ranks(**options):
+        return {(r.emp_id, r.department, r.salary_rank) for r in staff.rank_salaries(departments, employees, **options).collect() if r.emp_id}
+
+    assert ranks() == {(1, "Sales", 1), (2, "sales", 1), (3, "Sales", 2)}
+    assert ranks(collation="UTF8_LCASE") == {(1, "Sales", 1), (2, "sales", 2), (3, "Sales", 3)}
+    top = staff.rank_top_earners(departments, employees, 1, "UTF8_LCASE").collect()
+    assert {(r.department, r.employee) for r in top} == {("Sales", "a"), ("Missing Department", None)}

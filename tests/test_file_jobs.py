@@ -1,15 +1,20 @@
 """Jobs over the library's files: mirroring, ingest from bytes, returns workbooks."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from pyspark.sql import functions as F
 
 from ledgerline.plans import catalog, exports, workbooks
 from ledgerline.sources import store
-from ledgerline.sources.files import list_files
-from ledgerline.sources.tables import SCHEMAS
+from ledgerline.sources.by_file import FileTables
+from ledgerline.sources.files import list_files, spread_files, write_files
+from ledgerline.sources.tables import SCHEMAS, read_tables
 from ledgerline.sources.workbooks import plain_number
 from ledgerline.sources.xlsx import Block, encode_workbook
+from ledgerline.streaming.files import note_versions, run_inbound_files
 from tests.support import assert_same_bag, duckdb_rows, spark_rows
 
 
@@ -79,3 +84,78 @@ def test_ingest_from_the_given_files(spark, sf001, scratch):
 def test_plain_numbers():
     assert [plain_number(t) for t in ("12.50", "500", "500.0", "1.25E1", "1E+3", "-0.0", "0.10", "100")] == [
         "12.5", "500", "500", "12.5", "1000", "0", "0.1", "100"]
+
+
+def shuffles_of(df, column: str) -> int:
+    """Shuffles in the plan of ``df`` that move ``column``."""
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain("formatted")
+    steps = re.findall(r"\(\d+\) Exchange\n(?:Input|Output) \[\d+\]: \[(.*?)\]", plan.getvalue())
+    return sum(f"{column}#" in step for step in steps)
+
+
+def test_file_bytes_are_shuffled_at_most_once(spark, sf001):
+    files, contents = read_tables(spark, sf001, "file_catalog", "file_contents")
+    found = catalog.contents_of(contents, files.select("path"))
+    assert shuffles_of(found, "path") > 0 and shuffles_of(found, "content") == 0
+    assert shuffles_of(spread_files(found, "path", 50), "content") == 1
+
+
+def test_contents_come_once_for_each_path(spark, monkeypatch):
+    held = spark.createDataFrame([("a", b"1"), ("b", b"2"), ("b", b"2"), ("c", None), (None, b"3"), ("x", b"4")],
+                                 SCHEMAS["file_contents"])
+    paths = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("d",), (None,)], "path string")
+    for most in (10, 0):
+        monkeypatch.setattr(catalog, "LISTED_PATHS", most)
+        found = sorted((r.path, r.content and bytes(r.content)) for r in catalog.contents_of(held, paths).collect())
+        assert found == [("a", b"1"), ("b", b"2"), ("c", None), ("d", None)]
+
+
+def test_only_loads_in_use_are_read(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "file string, v int")
+    for _ in range(3):
+        FileTables(spark, scratch).replace({"rows": rows})
+    found = FileTables(spark, scratch).read("rows", "file string, v int")
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1), ("b", 2)]
+    assert len(found.inputFiles()) and "PartitionFilters: [isnotnull(load" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stated_totals_are_checked(spark, scratch):
+    rows = [["title"], [], ["Column1"], ["x", "", 2.5], ["Total ", "", 1.0], ["y", "", "7"], ["Total", "", 3.5], ["Total", "", 9.0]]
+    off = [*rows[:6], ["Total", "", 4.0]]
+    no_number = [*rows[:6], ["Total", "", "3.5"], ["Total", "", 3.5]]
+    base = library(spark, f"{scratch}/in", {
+        "Inbound/a Rpt.xlsx": workbook("Sheet1", rows), "Inbound/b Rpt.xlsx": workbook("Sheet1", off),
+        "Inbound/c Rpt.xlsx": workbook("Sheet1", no_number), "Inbound/d Rpt.xlsx": workbook("Other", rows),
+        "Inbound/e Rpt.xlsx": workbook("Sheet1", []), "Inbound/f Rpt.xlsx": None, "Inbound/g Rpt.xlsx": b"cut",
+        "Inbound/h Rpt.xlsx": workbook("Sheet1", [*rows[:3], ["Total", "", 0.0]])})
+    found = {r.file[8]: tuple(r)[1:] for r in workbooks.workbook_total_check(spark, base).collect()}
+    assert found == {"a": ("ok", 3.5, 3.5), "b": ("differs", 4.0, 3.5), "h": ("ok", 0.0, 0.0),
+                     **{k: ("no_total", None, None) for k in "ce"}, **{k: ("unreadable", None, None) for k in "dfg"}}
+
+
+def test_dates_count_as_their_stored_number(spark):
+    cells = [("2024-01-01", 45292.0), ("1900-01-01", 1.0), ("2024-01-01 12:00:00", 45292.5)]
+    df = spark.createDataFrame(cells, "amount string, expected double")
+    assert all(r.n == r.expected for r in df.select("expected", workbooks.stored_number(F.col("amount"), F.lit("date")).alias("n")).collect())
+
+
+def test_each_file_version_is_taken_in_once(spark, scratch):
+    root, run = f"{scratch}/library", f"{scratch}/run"
+
+    def land(files: dict):
+        write_files(spark.createDataFrame(list(files.items()), "name string, content binary"), root).collect()
+
+    def taken():
+        found = run_inbound_files(spark, root, "Inbound", run, f"{run}/checkpoint").collect()
+        return sorted((r.path[8:], r.version, bytes(r.content)) for r in found)
+
+    assert taken() == []
+    land({"Inbound/a Rpt": b"one", "Inbound/b Rpt": b"", "Inbound/c rpt": b"x", "Inbound/_d Rpt": b"x", "Inbound/old/e Rpt": b"x"})
+    first = [("a Rpt", 1, b"one"), ("b Rpt", 1, b"")]
+    assert taken() == first
+    note_versions(spark, root, "Inbound", f"{run}/notices")  # nothing new to note
+    land({"Inbound/a Rpt": b"two!"})
+    note_versions(spark, root, "Inbound", f"{run}/notices")  # stopped after noting: the next run takes it in
+    assert taken() == taken() == sorted([*first, ("a Rpt", 2, b"two!")])

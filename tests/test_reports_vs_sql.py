@@ -2,10 +2,13 @@
 
 import pytest
 
-from ledgerline.plans import buyers, reports, sales, staff, trips
+from ledgerline.plans import buyers, investing, reports, sales, staff, trips
 from tests.support import assert_same_bag, duckdb_rows, spark_rows
 
 CASES = [
+    (reports.case_sensitivity_report, reports.CASE_SENSITIVITY_REPORT_SQL),
+    (investing.momentum_backtest, investing.MOMENTUM_BACKTEST_SQL),
+    (investing.restated_stock_returns, investing.RESTATED_STOCK_RETURNS_SQL),
     (staff.top_earners_per_department, staff.TOP_EARNERS_PER_DEPARTMENT_SQL),
     (staff.department_salary_ranks, staff.DEPARTMENT_SALARY_RANKS_SQL),
     (staff.department_roster, staff.DEPARTMENT_ROSTER_SQL),
