@@ -5,7 +5,9 @@ licence families apart. It is trained on excerpts of each family's usual
 wording, with words exchanged and left out, against paragraphs of the corpus
 itself as an unknown class, and its probabilities are calibrated by temperature.
 What it predicts is confirmed by comparing the paragraph with the family's
-wording. In a paragraph with other text, the same is done for each run of words
+wording; words that set close relatives apart, such as "Lesser" or
+"NonCommercial", must be there for the families that have them and for no
+other. In a paragraph with other text, the same is done for each run of words
 that agrees best with a family's wording.
 """
 
@@ -77,11 +79,72 @@ WORDING = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "SPDX-License-Identifier: CC-BY-SA-4.0",
     ],
+    "CC-BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-ND-4.0",
+    ],
+    "CC-BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+    ],
+    "CC-BY-NC-ND": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-ND-4.0",
+    ],
+    "CC0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This work is marked with CC0 1.0 Universal.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "LGPL": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version.",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
+    "EPL": [
+        "Licensed under the Eclipse Public License, Version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
 }
 
 #: Words that name each family.
 NAMES = {"MIT": "mit", "Apache-2.0": "apache", "GPL": "gnu gpl", "BSD": "bsd", "MPL-2.0": "mozilla mpl", "CC-BY": "cc creative",
-         "CC-BY-NC": "cc creative", "CC-BY-SA": "cc creative"}
+         "CC-BY-NC": "cc creative", "CC-BY-SA": "cc creative", "CC-BY-ND": "cc creative", "CC-BY-NC-SA": "cc creative",
+         "CC-BY-NC-ND": "cc creative", "CC0": "cc0", "LGPL": "gnu lgpl", "AGPL": "gnu agpl", "EPL": "eclipse epl", "ISC": "isc"}
+
+#: Words that tell relatives apart, with what they say. A notice of a family has
+#: what FAMILY_TERMS lists for it and nothing else of this, but for its own name.
+TERMS = {"noncommercial": "nc", "nc": "nc", "sharealike": "sa", "sa": "sa", "noderivatives": "nd", "noderivs": "nd", "nd": "nd",
+         "lesser": "lesser", "lgpl": "lesser", "affero": "affero", "agpl": "affero", "apache": "apache", "bsd": "bsd",
+         "mozilla": "mpl", "mpl": "mpl", "eclipse": "epl", "epl": "epl", "isc": "isc", "cc0": "cc0"}
+FAMILY_TERMS = {"CC-BY-NC": {"nc"}, "CC-BY-SA": {"sa"}, "CC-BY-ND": {"nd"}, "CC-BY-NC-SA": {"nc", "sa"}, "CC-BY-NC-ND": {"nc", "nd"},
+                "LGPL": {"lesser"}, "AGPL": {"affero"}}
+OWN_NAME = {"Apache-2.0": "apache", "BSD": "bsd", "MPL-2.0": "mpl", "EPL": "epl", "ISC": "isc", "CC0": "cc0"}
+#: Pairs of words that deny a licence.
+DENIALS = ("not licensed", "not released", "not available", "not covered", "longer licensed")
 
 SLOTS = 1 << 12
 EXCERPTS = 300  # made of each family
@@ -131,6 +194,7 @@ class LicenceModel:
     wording: dict[str, np.ndarray]
     known: np.ndarray  # sorted, its last value stands for none
     marks: np.ndarray  # of each known feature, a bit for each wording with it, then for each family it names
+    terms: dict[int, str]  # what the words of TERMS say, and "denied" for DENIALS, by feature
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For the unknown class, then each family."""
@@ -138,17 +202,23 @@ class LicenceModel:
         chances = np.exp((scores - scores.max()) / self.temperature)
         return chances / chances.sum()
 
-    def recognise(self, features: np.ndarray) -> tuple[str, float, float] | None:
+    def _fits(self, family: str, said: set[str]) -> bool:
+        return said - {OWN_NAME.get(family)} == FAMILY_TERMS.get(family, set())
+
+    def recognise(self, features: np.ndarray, before: np.ndarray = np.empty(0, np.uint64)) -> tuple[str, float, float] | None:
         """The family, its probability and the share of the paragraph that its
-        wording holds; None if unknown or not confirmed."""
-        chances = self.probabilities(features)
+        wording holds; None if unknown or not confirmed. ``before`` are the
+        features in front of the notice, which may deny it."""
+        said = {self.terms[f] for f in features.tolist() if f in self.terms}
+        if "denied" in said or any(self.terms.get(f) == "denied" for f in before.tolist()):
+            return None
+        chances = self.probabilities(features) * np.array([True, *(self._fits(f, said) for f in self.families)])
         best = int(np.argmax(chances))
-        if not best or chances[best] < 0.5:
+        if not best or chances[best] < 0.5 * chances.sum():
             return None
         family = self.families[best - 1]
         common = float(np.isin(features, self.wording[family]).mean())
-        return (family, float(chances[best]), common) if common >= LEAST_COMMON else None
-
+        return (family, float(chances[best] / chances.sum()), common) if common >= LEAST_COMMON else None
 
     def notices(self, features: np.ndarray) -> list[tuple]:
         """First word, end, family, probability and common share of each notice;
@@ -189,7 +259,7 @@ class LicenceModel:
                 taken[a:b] = True  # what overlaps a better run is searched again without it
                 if not free:
                     continue
-                notice = self.recognise(features[a:b])
+                notice = self.recognise(features[a:b], features[max(0, a - 3):a])
                 if notice:
                     runs.append(((a + 1) // 2, (b + 1) // 2, *notice))
                 for k in searched:
@@ -202,6 +272,8 @@ def train(unknown: list[str], seed: int = 11) -> LicenceModel:
     wording = {f: np.unique(np.concatenate([_features(hashed, t) for t in texts])) for f, texts in WORDING.items()}
     known = np.unique(np.concatenate(list(wording.values())))
     held = [*wording.values(), *(hashed(names) for names in NAMES.values())]
+    terms = {int(hashed(word)[0]): says for word, says in TERMS.items()}
+    terms |= {int(windows(hashed(pair), 2)[0]): "denied" for pair in DENIALS}
     marks = sum(np.isin(known, features).astype(np.int64) << k for k, features in enumerate(held))
     rows = [(_features(hashed, t), k + 1) for k, texts in enumerate(WORDING.values()) for t in excerpts(rng, texts, EXCERPTS)]
     plain = [_features(hashed, t) for t in [*unknown, "", "All rights reserved.", "See the license terms of the vendor."]]
@@ -226,7 +298,7 @@ def train(unknown: list[str], seed: int = 11) -> LicenceModel:
         return float((np.log(np.exp(s).sum(axis=1)) - (s * target[held]).sum(axis=1)).mean())
 
     return LicenceModel(list(WORDING), w, b, float(min(np.exp(np.linspace(-1.5, 1.5, 31)), key=loss)), wording,
-                        np.append(known, np.uint64(2 ** 64 - 1)), np.append(marks, 0))
+                        np.append(known, np.uint64(2 ** 64 - 1)), np.append(marks, 0), terms)
 
 
 def find_licences(docs: DataFrame, limit: int = UNKNOWN_ROWS) -> DataFrame:
@@ -235,8 +307,9 @@ def find_licences(docs: DataFrame, limit: int = UNKNOWN_ROWS) -> DataFrame:
     Returns a row per notice: doc_id, its start and end in code points, licence
     family, probability, and the share of its words and word pairs that the
     family's wording holds. Paragraphs are lines; a notice that fills most of
-    one has the whole line. NULL and empty texts have none. The unknown class is learned from one line each
-    of at most ``limit`` documents, chosen by their hash.
+    one has the whole line. NULL and empty texts have none. The unknown class is
+    learned from one line each of at most ``limit`` documents, chosen by their
+    hash; of such a line, the first 2,000 characters.
     """
     lines = F.split("text", "\n")
     sample = hashed_share(docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text"), F.col("doc_id"), limit).select(

@@ -1,7 +1,7 @@
 """Remove passages that occur in more than one place of a corpus.
 
-From every sentence on, and up to every sentence, the shortest run of sentences
-with enough words is hashed; together these cover a repeated passage from its
+From every sentence on, and up to every sentence, the shortest run of several
+sentences with enough words is hashed; together these cover a repeated passage from its
 first sentence to its last. Runs with equal hashes are brought together over the
 whole corpus; the first place of each stays, and elsewhere the sentences of the
 run are removed.
@@ -25,10 +25,20 @@ LEAST_WORDS = 25
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)\s*|\n\s*|$)")
 
 
+#: What a sentence that alone has enough words for a run is cut into.
+PART = re.compile(rf"\s*(?:\S+\s*){{1,{LEAST_WORDS - 1}}}")
+
+
 def sentences(text: str) -> list[tuple[int, int]]:
     """Start and end of each sentence with the white space after it. Sentences
-    end at ``.``, ``!`` or ``?`` before white space, and at line ends."""
-    return [m.span() for m in SENTENCE.finditer(text) if m.end() > m.start()]
+    end at ``.``, ``!`` or ``?`` before white space, and at line ends; those of
+    LEAST_WORDS words or more count as several, cut after every so many words."""
+    found = []
+    for start, end in (m.span() for m in SENTENCE.finditer(text) if m.end() > m.start()):
+        # A word and the space after it take two characters at least.
+        long = end - start >= 2 * LEAST_WORDS - 1 and len(text[start:end].split()) >= LEAST_WORDS
+        found += [m.span() for m in PART.finditer(text, start, end)] if long else [(start, end)]
+    return found
 
 
 def shortest_runs(sizes: list[int], least_words: int) -> set[tuple[int, int]]:
@@ -40,16 +50,14 @@ def shortest_runs(sizes: list[int], least_words: int) -> set[tuple[int, int]]:
     return {(first, end) for first, end in begun | ended if first >= 0 and end < len(total)}
 
 
-def _runs(least_words: int):
-    def run(rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            text = row["text"] or ""
-            words = [text[a:b].lower().split() for a, b in sentences(text)]
-            digests = [xxhash.xxh3_128_digest(" ".join(w)) for w in words]
-            for first, end in shortest_runs([len(w) for w in words], least_words):
-                yield xxhash.xxh3_128_digest(b"".join(digests[first:end])), row["doc_id"], first, end
-
-    return run
+def _runs(rows: Iterator[dict]) -> Iterator[tuple]:
+    for row in rows:
+        text = row["text"] or ""
+        words = [text[a:b].lower().split() for a, b in sentences(text)]
+        digests = [xxhash.xxh3_128_digest(" ".join(w)) for w in words]
+        tag = row["tag"] << 32
+        for first, end in shortest_runs([len(w) for w in words], LEAST_WORDS):
+            yield xxhash.xxh3_128_digest(b"".join(digests[first:end])), row["doc_id"], tag | first, end
 
 
 def _without(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -62,26 +70,30 @@ def _without(rows: Iterator[dict]) -> Iterator[tuple]:
         yield row["doc_id"], kept, len(spans), len(gone)
 
 
-def remove_repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) without the sentences of repeated passages.
 
     Returns a row per row of ``docs``: doc_id, text, n_sentences and n_removed.
     Case and white space don't count. The first place is the one with the
     smallest doc_id, then the earliest in its text. Texts without repeats are
-    returned unchanged, NULL included. Rows that repeat a doc_id have the same
-    passages at the same places and keep or lose them together.
+    returned unchanged, NULL included. Rows are judged by their own text, also
+    where a doc_id is repeated; those that repeat both have the same places and
+    keep or lose them together. Rows without a doc_id have no place in the order:
+    they keep their text and cost no other row its own.
     """
-    texts = docs.select("doc_id", "text")
-    runs = materialize(map_rows(texts.where("doc_id IS NOT NULL"), _runs(least_words),
-                                "digest binary, doc_id long, first int, end int", 20_000), "sentence-runs")
+    # 31 bits tell the texts of rows with one doc_id apart.
+    tag = F.xxhash64("text").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+    texts = docs.select("doc_id", "text", tag.alias("tag"))
+    runs = materialize(map_rows(texts.where("doc_id IS NOT NULL"), _runs, "digest binary, doc_id long, at long, end int", 20_000), "sentence-runs")
     # Written before the join, which can then split the rows of a hot run.
-    repeated = materialize(runs.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("place"),
-                                                      F.max(F.struct("doc_id", "first")).alias("last_place"))
+    place = F.struct("doc_id", "at")
+    repeated = materialize(runs.groupBy("digest").agg(F.min(place).alias("place"), F.max(place).alias("last_place"))
                            .where("place <> last_place").select("digest", "place"), "repeated-runs")
-    later = (runs.join(repeated, "digest").where("struct(doc_id, first) <> place")
-             .groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("runs")))
-    return map_rows(texts.join(later, "doc_id", "left"), _without,
-                    "doc_id long, text string, n_sentences int, n_removed int", 200)
+    later = (runs.join(repeated, "digest").where("struct(doc_id, at) <> place")
+             .groupBy(F.col("doc_id").alias("of_doc"), F.shiftright("at", 32).cast("int").alias("of_tag"))
+             .agg(F.collect_set(F.struct(F.col("at").bitwiseAND(F.lit((1 << 31) - 1)).alias("first"), "end")).alias("runs")))
+    found = texts.join(later, (F.col("doc_id") == F.col("of_doc")) & (F.col("tag") == F.col("of_tag")), "left")
+    return map_rows(found.select("doc_id", "text", "runs"), _without, "doc_id long, text string, n_sentences int, n_removed int", 200)
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Packing, benchmark leaks, repeated passages, conversations, the pipeline."""
 
+import itertools
 import os
 import random
 import zlib
@@ -136,11 +137,50 @@ def test_repeated_passages_stay_once(spark):
 def test_repeated_passages_go_up_to_their_last_sentence(spark):
     long, short = (" ".join(f"{name}{i}" for i in range(n)) + ". " for name, n in (("long", 30), ("short", 22)))
     rest = [" ".join(f"{name}{i}" for i in range(40)) + "." for name in "abc"]
-    docs = spark.createDataFrame([(1, long + short + rest[0]), (2, long + short + rest[1]), (3, short + rest[2])], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, long + short + rest[0]), (2, long + short + rest[1]), (3, short + rest[2])],
+                                 "doc_id long, text string")
     found = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(docs).collect()}
     assert found == {1: long + short + rest[0], 2: rest[1], 3: short + rest[2]}
 
 
+def without_repeats(rows):
+    """Plain version: of every run of several sentences with enough words, all
+    places but the first are removed."""
+    parts = {i: [t[a:b] for a, b in repeated_spans.sentences(t or "")] for i, (_, t) in enumerate(rows)}
+    places = defaultdict(set)
+    for i, (doc, _) in enumerate(rows):
+        words = [p.lower().split() for p in parts[i]]
+        for a, b in itertools.combinations(range(len(words) + 1), 2):
+            run = [tuple(w) for w in words[a:b]]
+            if run[0] and run[-1] and sum(map(len, run)) >= 25:
+                places[tuple(run)].add((doc, i, a, b))
+    gone = defaultdict(set)
+    for found in places.values():
+        for _, i, a, b in sorted(found)[1:]:
+            gone[i].update(range(a, b))
+    return ["".join(p for k, p in enumerate(parts[i]) if k not in gone[i]) for i in range(len(rows))]
+
+
+def test_repeats_match_brute_force(spark):
+    rng = random.Random(12)
+    pool = [" ".join(f"s{i}w{k}" for k in range(rng.choice([4, 9, 14, 30]))) + ". " for i in range(60)]
+    rows = []
+    for i in range(60):
+        at = rng.randrange(50)
+        rows.append((i, "".join([f"only {i} here. ", *pool[at:at + rng.randrange(1, 9)], f"the end of {i}. "])))
+    found = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    assert [found[i] for i, _ in rows] == without_repeats(rows)
+
+
+def test_texts_under_one_id_are_judged_on_their_own(spark):
+    passage = " ".join(f"Part {i} has words that are its own here." for i in range(8))
+    clean = " ".join(f"Piece {i} is found in no other text at all." for i in range(8))
+    rows = [(1, passage), (2, passage), (2, clean), (3, "long " * 60_000), (None, clean.replace("Piece", "Bit"))]
+    found = [(r.doc_id, r.text) for r in repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert (2, clean) in found and (2, "") in found and (1, passage) in found and rows[4] in found
+
+
 def test_shortest_runs_cover_every_long_passage():
     rng = random.Random(6)
     for _ in range(300):
