@@ -23,6 +23,10 @@ from ledgerline.session import ship_package
 
 #: Word positions that each seed compares.
 MASKS = ((0, 1, 3, 6, 7, 9), (0, 1, 2, 5, 7, 8), (0, 2, 3, 4, 8, 9))
+#: Items of this many words up to the shortest mask are looked for as a whole;
+#: shorter ones can't be told from ordinary phrases.
+SHORT_ITEM = 4
+SHORTEST_MASK = 1 + min(max(mask) for mask in MASKS)
 #: Bits of the bitmap, two for each benchmark window.
 BITS = 1 << 24
 #: A match has this many equal words, or the whole item if it has fewer.
@@ -31,23 +35,28 @@ LEAST_WORDS = 12
 PENALTY = 2.0
 
 
-def _seeds(words: np.ndarray) -> list[np.ndarray]:
-    return [mix(windows(words, max(mask) + 1, mask) + np.uint64(k)) for k, mask in enumerate(MASKS)]
+def _seeds(words: np.ndarray, sizes: tuple[int, ...] | None) -> list[np.ndarray]:
+    """The masked windows, and those of as many words as short items have:
+    ``sizes``, or for an item itself (None) its own size if it is short."""
+    if sizes is None:
+        sizes = (words.size,) if SHORT_ITEM <= words.size < SHORTEST_MASK else ()
+    return [mix(windows(words, max(mask) + 1, mask) + np.uint64(k)) for k, mask in enumerate(MASKS)] + [
+        mix(windows(words, size) + np.uint64(1000 + size)) for size in sizes]
 
 
 def _probes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes % np.uint64(BITS), (hashes >> np.uint64(32)) % np.uint64(BITS)
 
 
-def _windows(key: str, bitmap=None):
+def _windows(key: str, bitmap=None, sizes: tuple[int, ...] | None = None):
     """Rows (hash, key, position) of all masked windows, or of those that the
     bitmap lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = WordHasher(marks="space")
-        bits = np.unpackbits(bitmap.value) if bitmap is not None else None
+        bits = np.unpackbits(bitmap.value, bitorder="little") if bitmap is not None else None
         for batch in batches:
             for row, text in zip(batch[key], batch["text"]):
-                for hashes in _seeds(hashed(text.as_py())):
+                for hashes in _seeds(hashed(text.as_py()), sizes):
                     at = np.arange(hashes.size)
                     if bits is not None:
                         at = at[bits[hashes % np.uint64(BITS)] == 1]
@@ -86,6 +95,14 @@ def _verify(rows: Iterator[dict]) -> Iterator[tuple]:
             yield row["doc_id"], item_id, start, end, equal, equal / size
 
 
+def _short_sizes(rows: Iterator[dict]) -> Iterator[tuple]:
+    hashed = WordHasher(marks="space")
+    for row in rows:
+        size = hashed(row["text"]).size
+        if SHORT_ITEM <= size < SHORTEST_MASK:
+            yield (size,)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold passages of ``benchmark`` (item_id, text).
 
@@ -93,8 +110,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document, equal_words, and share of the item. Case of A-Z and punctuation
     don't count. Every distinct text of the benchmark is an item, also where its
     item_id is missing or repeated; of equal texts, the smallest item_id is
-    reported. Items with fewer words than the longest mask can't be told from
-    ordinary phrases and are not searched. Documents without an id or a text
+    reported. Items too short for a mask must occur as a whole, and those of
+    fewer than SHORT_ITEM words are not searched. Documents without an id or a text
     have no matches.
     """
     spark = docs.sparkSession
@@ -103,12 +120,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = materialize(items.withColumn("text_key", F.xxhash64("text")), "benchmark-items")
     seeds = materialize(items.mapInArrow(_windows("text_key"), "hash long, text_key long, position long"), "benchmark-seeds")
     unsigned = F.col("hash").bitwiseAND(F.lit(BITS - 1)), F.shiftrightunsigned("hash", 32).bitwiseAND(F.lit(BITS - 1))
-    places = seeds.select(F.explode(F.array(*unsigned)).alias("bit")).distinct().toPandas()  # BITS rows at most
-    bits = np.zeros(BITS, np.uint8)
-    bits[places["bit"].to_numpy(np.int64)] = 1
-    bitmap = spark.sparkContext.broadcast(np.packbits(bits))
+    bit = F.explode(F.array(*unsigned)).alias("bit")
+    parts = seeds.select(bit).groupBy(F.expr("bit DIV 64").cast("int").alias("part")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS int))")).alias("bits")).toPandas()  # BITS / 64 rows at most
+    bits = np.zeros(BITS // 64, np.int64)
+    bits[parts["part"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64)
+    bitmap = spark.sparkContext.broadcast(bits.view(np.uint8))
+    short = map_rows(items.select("text"), _short_sizes, "size int").distinct().collect()  # a row for each size below the masks'
+    sizes = tuple(sorted(row.size for row in short))
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    hits = (texts.mapInArrow(_windows("doc_id", bitmap), "hash long, doc_id long, position long")
+    hits = (texts.mapInArrow(_windows("doc_id", bitmap, sizes), "hash long, doc_id long, position long")
             .join(seeds.withColumnRenamed("position", "item_position"), "hash")
             .select("doc_id", "text_key", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
     grouped = (materialize(hits, "seed-hits").join(items.withColumnRenamed("text", "item"), "text_key")

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import materialize, read
 from ledgerline.session import run_dir
+from ledgerline.sources import fs
+
+#: Distinct texts for each bucket of a new index, about 250 MB, and buckets at least.
+BUCKET_ROWS, LEAST_BUCKETS = 5_000_000, 64
 
 
 def digest(text):
@@ -26,17 +30,32 @@ class DigestIndex:
     """The table of known digests: ``digest`` (binary) and ``keep_id``.
 
     ``path`` is a folder on storage that all executors reach; an index found
-    there is continued. ``buckets`` must stay the same over the index's life:
-    choose it so that a bucket of the final index fits in an executor's memory.
+    there is continued. The number of ``buckets`` stays the same over the index's
+    life and is noted beside it. By default it follows from the first texts
+    added, one for BUCKET_ROWS of them; give it where many more will come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path, self.buckets = spark, path, buckets
         self.table = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
+        if fs.is_file(f"{path}-buckets"):
+            self.buckets = int(spark.read.text(f"{path}-buckets").first()[0])
+            self._open()
+
+    def _open(self) -> None:
+        path, buckets = self.path, self.buckets
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
 
+    def _create(self, texts: int) -> None:
+        """Make the table before the first ``texts`` distinct texts are added."""
+        if not fs.is_file(f"{self.path}-buckets"):
+            self.buckets = self.buckets or max(LEAST_BUCKETS, -(-texts // BUCKET_ROWS))
+            fs.write_bytes(f"{self.path}-buckets", str(self.buckets).encode())
+            self._open()
+
     def known(self) -> DataFrame:
+        """All digests so far; the index must hold some."""
         return self.spark.table(self.table)
 
     def add(self, docs: DataFrame) -> DataFrame:
@@ -52,6 +71,7 @@ class DigestIndex:
         rows = materialize(docs.select("doc_id", digest(docs["text"]).alias("digest")), "digests")
         groups = materialize(rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"),
                                                         F.count(F.lit(1)).alias("group_size")), "digest-groups")
+        self._create(groups.count())
         fresh = groups.hint("merge").join(self.known(), "digest", "left_anti")
         (fresh.select("digest", F.col("first_id").alias("keep_id")).repartition(self.buckets, "digest")
          .write.bucketBy(self.buckets, "digest").sortBy("digest").format("parquet").mode("append")

@@ -168,3 +168,13 @@ def test_texts_that_share_a_template_are_not_compared_pair_by_pair(monkeypatch):
     label = near_dedup.link_within(sets, 80)
     assert label[40] == 7 and len(set(label.tolist())) == 499
     assert sum(looked_at) < 3 * sum(s.size for s in sets)
+
+
+def test_the_index_has_buckets_for_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 10)
+    monkeypatch.setattr(exact_dedup, "LEAST_BUCKETS", 2)
+    path = run_dir(spark, "sized-index")
+    docs = spark.range(45).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    assert exact_dedup.DigestIndex(spark, path).add(docs).where("kept").count() == 45
+    again = exact_dedup.DigestIndex(spark, path)
+    assert again.buckets == 5 and again.add(docs.selectExpr("doc_id + 100 AS doc_id", "text")).where("kept").count() == 0

@@ -110,6 +110,15 @@ def test_leaks_of_items_with_repeated_or_missing_ids(spark):
     assert [r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()] == [3]
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    docs = spark.createDataFrame([(1, "So who wrote the first long novel, then?"), (2, "Who wrote the first short novel?"),
+                                  (3, "Yes, of course."), (4, "who wrote the first long novel")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "Who wrote the first long novel?"), (8, "Of course."), (9, "")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.first_word, r.end_word, r.share) for r in decontamination.find_leaks(docs, bench).collect())
+    assert found == [(1, 7, 1, 7, 1.0), (4, 7, 0, 6, 1.0)]
+    assert decontamination.find_leaks(docs.limit(0), bench).count() == 0
+
+
 def test_leaks_match_brute_force(spark, sf001):
     """Whole items, looked for in every document."""
     plain = lambda name: f"lower(trim(regexp_replace(regexp_replace({name}.text, '[!-/:-@\\[-`{{-~]', ' ', 'g'), '\\s+', ' ', 'g')))"
