@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.tables import materialize, read, row_key
+from ledgerline.llm.tables import materialize, read, release_memory, row_key
 from ledgerline.llm.words import WordHasher, mix, shingle_set, spans
 from ledgerline.session import ship_package
 
@@ -166,6 +166,7 @@ def _signature_rows(rule: Similarity):
                     pa.concat_arrays([pa.array(sketches, pa.binary()), pa.nulls(n, pa.binary())]),
                     pa.concat_arrays([pa.array(copied, pa.int64()), pa.nulls(n, pa.int64())]),
                 ], names=["signature", "tag", "doc_id", "n_shingles", "sketch", "copy_of"])
+        release_memory()
 
     return run
 

@@ -39,6 +39,8 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], s
     out = to_arrow(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+
         def each() -> Iterator[dict]:
             for b in batches:
                 for at in range(0, b.num_rows, 256):
@@ -56,6 +58,12 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], s
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of the batches that a worker has dealt with:
+    workers are used again, and the next task may need the memory elsewhere."""
+    pa.default_memory_pool().release_unused()
+
+
 def to_arrow(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
