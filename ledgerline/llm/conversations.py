@@ -43,10 +43,17 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     return whole.join(begun, ["key", "check", "n_turns"], "left_anti").select("conv_id", "n_turns", "copies")
 
 
+def plain(text):
+    """The text with a space in whatever looks like a control marker, so that
+    no turn can end early or pass for several; NULL is empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(?=\w+\|>)", "< |")
+
+
 def render(turns: DataFrame, kept: DataFrame) -> DataFrame:
     """One text per conversation of ``kept``: each turn between markers, the
-    role on the first line."""
-    line = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit("<|im_end|>"))
+    role on the first line. Markers inside roles and texts are made plain."""
+    role = F.regexp_replace(plain(F.col("role")), r"\s+", " ")
+    line = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), plain(F.col("text")), F.lit("<|im_end|>"))
     texts = (numbered_turns(turns).join(kept.select("conv_id"), "conv_id", "left_semi")
              .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("place", line.alias("line")))).alias("lines")))
     return kept.join(texts, "conv_id").select("conv_id", "n_turns", "copies", F.array_join("lines.line", "\n").alias("text"))

@@ -31,6 +31,8 @@ SHORTEST_MASK = 1 + min(max(mask) for mask in MASKS)
 BITS = 1 << 24
 #: A match has this many equal words, or the whole item if it has fewer.
 LEAST_WORDS = 12
+#: Hits of a document that are compared in one go, with their items' texts.
+HITS = 1000
 #: What an unequal word takes from a match; equal ones add 1.
 PENALTY = 2.0
 
@@ -132,8 +134,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = (texts.mapInArrow(_windows("doc_id", bitmap, sizes), "hash long, doc_id long, position long")
             .join(seeds.withColumnRenamed("position", "item_position"), "hash")
             .select("doc_id", "text_key", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
-    grouped = (materialize(hits, "seed-hits").join(items.withColumnRenamed("text", "item"), "text_key")
-               .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "item_id", "shift", "item")).alias("hits")))
+    hits = materialize(hits, "seed-hits")
+    # A document with a phrase that many items share is compared with some of them at a time.
+    many = hits.groupBy("doc_id").agg(F.ceil(F.count(F.lit(1)) / HITS).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("text_key", "shift"), F.coalesce("parts", F.lit(1)))
+    grouped = (hits.join(many, "doc_id", "left").select("doc_id", "text_key", "shift", part.alias("part"))
+               .join(items.withColumnRenamed("text", "item"), "text_key")
+               .groupBy("doc_id", "part").agg(F.collect_list(F.struct("text_key", "item_id", "shift", "item")).alias("hits")))
     return map_rows(texts.join(grouped, "doc_id"), _verify,
                     "doc_id long, item_id long, first_word long, end_word long, equal_words long, share double").distinct()
 

@@ -12,8 +12,10 @@ run for each class of token lengths over the whole corpus, allows it.
 
 from __future__ import annotations
 
+import base64
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,36 +53,81 @@ CLASS_SIZES = np.array([26, 26, 10, 4])
 REJECT = 3.3
 
 
+#: Characters of a token that are tested at a time.
+PIECE = 1 << 16
+
+#: How files and packed data begin that texts hold in base64: images, documents, archives.
+CONTAINERS = (b"\x89PNG", b"\xff\xd8\xff", b"GIF8", b"RIFF", b"%PDF", b"PK\x03\x04", b"7z\xbc\xaf\x27\x1c", b"BZh",
+              b"\xfd7zXZ\x00", b"\x28\xb5\x2f\xfd", b"wOFF", b"wOF2", b"OggS", b"ID3")
+
+
+def _byte_table(values: dict[str, int], other: int) -> np.ndarray:
+    table = np.full(256, other, np.int64)
+    for char, value in values.items():
+        table[ord(char)] = value
+    return table
+
+
+_CODES = {name: _byte_table({c: i for i, c in enumerate(a)}, 0) for name, a in ENCODINGS.items()}
+_CLASSES = _byte_table({c: 0 if c.islower() else 1 if c.isupper() else 2 for c in ENCODINGS["base62"]}, 3)
+_USUAL = np.log(ORDINARY / CLASS_SIZES).ravel()
+
+
+def is_packed_data(token: str) -> bool:
+    """Whether a base64 token is a file or compressed data, which looks as
+    random as a key. Deflated data must unpack, as its header is short."""
+    head = token[:4096].rstrip("=").replace("-", "+").replace("_", "/")
+    raw = base64.b64decode(head[:len(head) // 4 * 4])
+    if raw.startswith(CONTAINERS):
+        return True
+    if not (raw.startswith(b"\x1f\x8b\x08") or raw[:1] == b"\x78" and int.from_bytes(raw[:2], "big") % 31 == 0):
+        return False
+    try:
+        return bool(zlib.decompressobj(wbits=47).decompress(raw, 1 << 16))
+    except zlib.error:
+        return False
+
+
 def evidence(token: str) -> float:
     """How strongly ``token`` speaks for a random key, as -ln of a p-value.
 
-    0 where no encoding fits, it has no digit or only digits, or it fails a
-    test. Otherwise the log-likelihood ratio of a random key against an
+    0 where no encoding fits, it has no digit or only digits, it holds packed
+    data, or it fails a test. Otherwise the log-likelihood ratio of a random key against an
     ordinary identifier: among ordinary ones it exceeds x with a chance of at
-    most exp(-x), so it grows with the token's length.
+    most exp(-x), so it grows with the token's length. Tokens are read piece by
+    piece, so a very long one needs no more memory than others.
     """
     token = token.rstrip("=")
     chars = set(token)
-    alphabet = next((a for a in ENCODINGS.values() if chars <= set(a)), None)
-    if alphabet is None or len(token) < 16 or token.isdigit() or not any(c.isdigit() for c in chars):
+    encoding = next((name for name, a in ENCODINGS.items() if chars <= set(a)), None)
+    if encoding is None or len(token) < 16 or token.isdigit() or not any(c.isdigit() for c in chars):
         return 0.0
-    code = np.array([alphabet.index(c) for c in token])
-    n, k = code.size, len(alphabet)
-    spread = ((np.bincount(code, minlength=k) - n / k) ** 2).sum() * k / n
+    n, k = len(token), len(ENCODINGS[encoding])
+    counts, moves, turns, products = np.zeros(k, np.int64), np.zeros(16, np.int64), 0, 0
+    for at in range(0, n, PIECE):  # with the next piece's first character, for the pair across
+        piece = np.frombuffer(token[at:at + PIECE + 1].encode(), np.uint8)
+        code, kind = _CODES[encoding][piece], _CLASSES[piece]
+        high = code * 2 >= k
+        counts += np.bincount(code[:PIECE], minlength=k)
+        moves += np.bincount(kind[:-1] * 4 + kind[1:], minlength=16)
+        turns += int((high[1:] != high[:-1]).sum())
+        products += int(code[1:] @ code[:-1])
+    values = np.arange(k)
+    spread = ((counts - n / k) ** 2).sum() * k / n
     uneven = (spread - (k - 1)) / math.sqrt(2 * (k - 1) * (n - 1) / n)
-    high = code * 2 >= k
-    a, b = int(high.sum()), n - int(high.sum())
+    a = int(counts[values * 2 >= k].sum())
+    b = n - a
     mean = 2 * a * b / n + 1
     var = (mean - 1) * (mean - 2) / (n - 1)
-    runs = 1 + int((high[1:] != high[:-1]).sum())
-    deviation = abs(runs - mean) / math.sqrt(var) if var > 0 else math.inf
-    centred = code - code.mean()
-    trend = abs((centred[1:] * centred[:-1]).sum() / max((centred ** 2).sum(), 1e-9)) * math.sqrt(n)
-    if max(uneven, deviation, trend) > REJECT:
+    deviation = abs(1 + turns - mean) / math.sqrt(var) if var > 0 else math.inf
+    total = int(counts @ values)
+    middle = total / n
+    ends = int(_CODES[encoding][ord(token[0])] + _CODES[encoding][ord(token[-1])])
+    together = products - middle * (2 * total - ends) + (n - 1) * middle ** 2
+    trend = abs(together / max((counts * (values - middle) ** 2).sum(), 1e-9)) * math.sqrt(n)
+    if max(uneven, deviation, trend) > REJECT or is_packed_data(token):
         return 0.0
-    kind = np.array([0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in token])
-    usual = ORDINARY[kind[:-1], kind[1:]] / CLASS_SIZES[kind[1:]]
-    return max(0.0, float(-math.log(k) * (n - 1) - np.log(usual).sum()))
+    return max(0.0, float(-math.log(k) * (n - 1) - moves @ _USUAL))
 
 
 def spans_of(text: str) -> tuple[list[tuple], list[tuple]]:
