@@ -5,10 +5,11 @@ template, so the text lines that they share are the template's. Each page is
 aligned with the nearest different article on either side by a longest common
 subsequence of lines, and shared lines are deleted.
 
-Markup that states what a text is decides before the comparison does: lines in
-navigation, adverts and the like are never the article, and lines inside an
-``article`` element always are, even where another page quotes them. The
-comparison decides on all other lines.
+Markup that states what a text is then checks the outcome: lines in navigation,
+adverts and the like are never the article, and an ``article`` element that has
+lines of its own stays whole, with the lines that another page quotes. One that
+neighbouring pages repeat from its first line to its last, such as a teaser of
+another story, is the template's.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
           "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: What a line is part of, by how surely it belongs to the article.
+#: What a line is part of, by how surely it belongs to the article. Lines of a
+#: page's second article element have ARTICLE + 1, and so on.
 SKIPPED, BODY, MAIN, ARTICLE = range(4)
 #: Neighbouring pages that one task looks at.
 BLOCK = 4096
@@ -54,7 +56,8 @@ class _Lines(HTMLParser):
         self._heading: list[str] | None = None
         # Elements that decide on a part: name, open elements of that name, part.
         self._parts: list[list] = []
-        self._found = False  # an article element so far
+        self._found = False  # an article or main element so far
+        self._articles = 0
 
     @property
     def part(self) -> int:
@@ -68,14 +71,14 @@ class _Lines(HTMLParser):
     def _part_of(self, tag: str, attrs) -> int | None:
         """The part that an element begins, if any."""
         if tag in ("article", "main"):
-            return ARTICLE if tag == "article" else max(MAIN, self.part)
+            return max(MAIN if tag == "main" or self.part >= ARTICLE else ARTICLE + self._articles, self.part)
         if tag in ("html", "body"):
             return None
-        if tag in NOT_ARTICLE and not (tag == "header" and self.part == ARTICLE):
+        if tag in NOT_ARTICLE and not (tag == "header" and self.part >= ARTICLE):
             return SKIPPED
         named = [v for k, v in attrs if k in ("class", "id") and v]
         words = set(re.split(r"[^a-z0-9]+", " ".join(named).lower())) if named else set()
-        if self.part == ARTICLE:
+        if self.part >= ARTICLE:
             words.discard("header")
         return SKIPPED if words & NOT_ARTICLE_NAMES or any(k == "hidden" for k, _ in attrs) else None
 
@@ -94,8 +97,9 @@ class _Lines(HTMLParser):
         if tag in ("article", "main") and self.part == SKIPPED and not self._found and self._parts[0][0] != "aside":
             self._parts.clear()  # left open by mistake, or a form around the whole page
         part = SKIPPED if self.part == SKIPPED else self._part_of(tag, attrs)
-        self._found |= part in (MAIN, ARTICLE)
+        self._found |= (part or SKIPPED) >= MAIN
         if part is not None and part != self.part:
+            self._articles += part >= ARTICLE
             self._parts.append([tag, 1, part])
         else:
             for entry in reversed(self._parts):
@@ -175,15 +179,33 @@ def common_lines(a: Sequence, b: Sequence) -> list[int]:
     return [at[i] for i in common_lines(a[:half], b[:split])] + [at[half + i] for i in common_lines(a[half:], b[split:])]
 
 
-def _read_pages(rows: Iterator[dict]) -> Iterator[tuple]:
+def _read(row: dict) -> tuple[tuple, str, list[int], list[tuple[str, int]]]:
+    """A page's key, path, line hashes and lines. The key is the host, a digest
+    of title and headings, and one of the lines with their parts."""
+    lines, title = page_lines(row["html"] or "")
+    host, path = place_of(row["url"])
+    hashes = [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text, _ in lines]
+    version = xxhash.xxh3_128_digest(np.array([hashes, [part for _, part in lines]], np.int64).tobytes())
+    return (host, xxhash.xxh3_128_digest(title or path), version), path, hashes, lines
+
+
+def _candidates(parts: Sequence[int]) -> list[int]:
+    """Positions of the lines that markup takes for the article most surely."""
+    level = min(max(parts, default=BODY), ARTICLE)
+    return [i for i, part in enumerate(parts) if part >= level and part != SKIPPED]
+
+
+def _read_lines(rows: Iterator[dict]) -> Iterator[tuple]:
+    for row in rows:
+        key, path, hashes, lines = _read(row)
+        if key[0] is not None:
+            yield *key, path, hashes, [part for _, part in lines]
+
+
+def _read_texts(rows: Iterator[dict]) -> Iterator[tuple]:
     for row in rows:
-        lines, title = page_lines(row["html"] or "")
-        host, path = place_of(row["url"])
-        level = max((part for _, part in lines), default=BODY)
-        hashes = [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text, _ in lines]
-        kept = [i for i, (_, part) in enumerate(lines) if part == level and part != SKIPPED]
-        yield (row["page_id"], row["url"], host, path, xxhash.xxh3_128_digest(title or path), level == ARTICLE,
-               hashes, kept, [lines[i][0] for i in kept])
+        key, _, _, lines = _read(row)
+        yield row["page_id"], row["url"], *key, [lines[i][0] for i in _candidates([part for _, part in lines])]
 
 
 def neighbours(articles: DataFrame) -> DataFrame:
@@ -214,12 +236,20 @@ def neighbours(articles: DataFrame) -> DataFrame:
 
 
 def _delete_shared(rows: Iterator[dict]) -> Iterator[tuple]:
+    """For pages that lose lines to the template, which candidates stay."""
     for row in rows:
         shared = set()
         for other in (row["previous"], row["next"]):
             if other:
                 shared.update(common_lines(row["lines"], other))
-        yield row["page_id"], row["url"], "\n".join(t for i, t in zip(row["kept"], row["texts"]) if i not in shared)
+        parts = row["parts"]
+        at = _candidates(parts)
+        stays = [i not in shared for i in at]
+        if at and parts[at[0]] >= ARTICLE:
+            own = {parts[i] for i, stay in zip(at, stays) if stay}  # article elements with lines of their own
+            stays = [not own or parts[i] in own for i in at]
+        if not all(stays):
+            yield row["host"], row["title"], row["version"], stays
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -232,16 +262,20 @@ def main_texts(pages: DataFrame) -> DataFrame:
     and are not compared with each other; pages without a host in their URL
     have no neighbours, so that only their markup is judged.
     """
-    read_pages = materialize(map_rows(
-        pages.select("page_id", "url", "html"), _read_pages,
-        "page_id long, url string, host string, path string, title binary, marked boolean, lines array<long>, "
-        "kept array<int>, texts array<string>", 200), "page-lines")
-    articles = read_pages.groupBy("host", "title").agg(F.min(F.struct("path", "lines")).alias("first")).select(
+    pages = pages.select("page_id", "url", "html")
+    key = "host string, title binary, version binary"
+    # Lines are compared by their hashes. Texts are read again at the end, which is cheaper than keeping them meanwhile.
+    versions = materialize(
+        map_rows(pages.select("url", "html"), _read_lines, f"{key}, path string, lines array<long>, parts array<int>", 200)
+        .groupBy("host", "title", "version").agg(F.min(F.struct("path", "lines", "parts")).alias("first"))
+        .select("host", "title", "version", "first.*"), "page-lines")
+    articles = versions.groupBy("host", "title").agg(F.min(F.struct("path", "lines")).alias("first")).select(
         "host", "title", "first.path", "first.lines")
-    unclear = read_pages.where("NOT marked").join(neighbours(articles), ["host", "title"], "left")
-    compared = map_rows(unclear.select("page_id", "url", "lines", "kept", "texts", "previous", "next"), _delete_shared,
-                        "page_id long, url string, text string", 200)
-    return read_pages.where("marked").select("page_id", "url", F.array_join("texts", "\n").alias("text")).unionByName(compared)
+    stays = materialize(map_rows(versions.drop("path").join(neighbours(articles), ["host", "title"]), _delete_shared,
+                                 f"{key}, stays array<boolean>", 200), "template-lines")
+    texts = map_rows(pages, _read_texts, f"page_id long, url string, {key}, texts array<string>", 200)
+    own = F.filter("texts", lambda _, i: F.coalesce(F.get("stays", i), F.lit(True)))
+    return texts.join(stays, ["host", "title", "version"], "left").select("page_id", "url", F.array_join(own, "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,6 +65,18 @@ def test_markup_decides_first(spark):
     assert texts(spark, rows) == [(1, want), (2, "Shared")]
 
 
+def test_articles_repeated_by_neighbouring_pages_are_the_templates(spark):
+    teaser = "<article class=card><h2>Most read</h2><p>A story from last week</p></article>"
+
+    def page(n):
+        return f"<title>Page {n}</title>{teaser}<article><p>Quoted</p><p>Own line {n}</p></article>{teaser}"
+
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(5)]
+    rows.append((9, "http://b.example/9", page(9)))  # without neighbours nothing tells the articles apart
+    card = "Most read\nA story from last week"
+    assert texts(spark, rows) == [(n, f"Quoted\nOwn line {n}") for n in range(5)] + [(9, f"{card}\nQuoted\nOwn line 9\n{card}")]
+
+
 def test_odd_rows(spark):
     cut = "<article><p>Cut &am"
     long = "<article>" + "<p>word " * 50_000 + "</article>"
