@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.trips import TRIP_COLUMNS, VALID_STATUSES
+from ledgerline.plans.trips import VALID_STATUSES
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_tables
 
@@ -37,10 +37,13 @@ ENCODED_KEYS = ("city_id", "client_id", "driver_id", "dow")
 
 
 def labelled_trips(trips: DataFrame) -> DataFrame:
-    """Distinct trips with a known outcome, labelled 1 when cancelled."""
-    distinct = trips.select(*TRIP_COLUMNS).dropDuplicates(["trip_id"])
-    return distinct.where(F.col("status").isin(*VALID_STATUSES)).withColumn(
-        "label", (F.col("status") != "completed").cast("double"))
+    """Distinct trips with a known outcome, labelled 1 when cancelled.
+
+    Rows that share a trip_id are copies, so only what the model reads is
+    moved to tell them apart, and no trip without a known outcome."""
+    known = trips.where(F.col("status").isin(*VALID_STATUSES)).select(
+        "trip_id", "client_id", "driver_id", "city_id", "request_at", (F.col("status") != "completed").alias("label"))
+    return known.dropDuplicates(["trip_id"]).withColumn("label", F.col("label").cast("double"))
 
 
 def request_features(trips: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Properties that must hold for any input, and the shape of the physical plans."""
 
+import datetime as dt
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from hypothesis import strategies as st
 from ledgerline.operators.absence import not_exists, not_in
 from ledgerline.operators.ranking import dense_rank_desc
 from ledgerline.plans import buyers, prices, sales, sheets, staff, trips
+from ledgerline.plans.model import labelled_trips
 from ledgerline.sources.tables import SCHEMAS
 
 KEYS = st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=6)), max_size=12)
@@ -92,3 +95,14 @@ def test_salary_ranks_read_the_employees_twice(spark, sf001, job):
     df.collect()
     executed = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert executed.count("/employees.parquet") == 2
+
+
+def test_trip_model_moves_only_what_it_reads(spark):
+    day, at = dt.date(2023, 5, 1), dt.datetime(2023, 5, 2)
+    rows = [(1, 7, 8, 3, "completed", day, at)] * 2 + [(2, None, 8, 3, "cancelled_by_client", day, at), (3, 7, 8, 3, "lost", day, at)]
+    trips = spark.createDataFrame(rows, SCHEMAS["trips"])
+    labelled = labelled_trips(trips)
+    assert sorted((r.trip_id, r.label) for r in labelled.collect()) == [(1, 0.0), (2, 1.0)]
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    moved = plan[:plan.index("Scan")]
+    assert "SortAggregate" not in moved and "ingested_at" not in moved
