@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm import tables
 from ledgerline.llm.tables import map_rows, materialize, read
 
 LENGTH = 4096
@@ -79,14 +80,12 @@ class Tokens:
         self.memo.update((word, self.memo[stem] + self.memo[end]) for word, (stem, end) in plain.items())
 
 
-_LOADED: dict[str, Tokens] = {}
-
-
 def tokens_at(path: str) -> Tokens:
-    """The tokenizer in the file ``path``, loaded once in each worker."""
-    if path not in _LOADED:
-        _LOADED[path] = Tokens(path)
-    return _LOADED[path]
+    """The tokenizer in the file ``path``. A worker loads it once and keeps it,
+    with the words it remembers, until it turns to another job."""
+    if path not in tables.KEPT:
+        tables.KEPT[path] = Tokens(path)
+    return tables.KEPT[path]
 
 
 def _knapsack(prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -192,7 +191,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, grain: int = GRA
     if length % grain:
         raise ValueError("length must be a multiple of grain")
     pieces = materialize(map_rows(docs.select("doc_id", "text"), _pieces(tokenizer, length),
-                                  "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"), "pieces")
+                                  "doc_id long, start long, length long, ids_crc32 long, doc_tokens long", keep=tokenizer), "pieces")
     pieces = pieces.withColumn("size_class", F.ceil(F.col("length") / grain).cast("int"))
     histogram = pieces.groupBy("size_class").count().collect()  # length / grain rows at most
     demand = np.zeros(length // grain, np.int64)

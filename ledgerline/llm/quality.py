@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import fold_of, labelled_sample, read
+from ledgerline.llm.tables import fold_of, labelled_sample, read, release_memory
 from ledgerline.llm.words import WordHasher
 from ledgerline.session import ship_package
 
@@ -36,6 +36,7 @@ def _hasher() -> WordHasher:
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the codes of each word's neighbours over a partition."""
+    release_memory()
     hashed, table = _hasher(), np.zeros(SLOTS * 2 * HALF, np.int64)
     for batch in batches:
         for text in batch["text"]:
@@ -150,6 +151,7 @@ class QualityModel:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
             for batch in batches:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.chances(batch["text"]))],
                                                  names=["doc_id", "score"])
@@ -161,6 +163,7 @@ class QualityModel:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
             for batch in batches:
                 yield batch.filter(pa.array(shared.value.chances(batch["text"]) >= least))
 
@@ -179,6 +182,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         hashed = _hasher()
         for batch in batches:
             rows = [pool(hashed(t.as_py()), shared.value).tolist() for t in batch["text"]]

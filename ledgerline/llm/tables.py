@@ -28,18 +28,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], schema: str,
-             batch: int = 2000) -> DataFrame:
+             batch: int = 2000, keep: str | None = None) -> DataFrame:
     """Apply a generator to the rows of each partition.
 
     ``rows`` gets an iterator of dicts and yields tuples for ``schema``; tuples
     are sent back in batches of ``batch``, texts are read one batch at a time.
+    ``keep`` names what earlier tasks left in ``KEPT`` for this one.
     """
     spark = df.sparkSession
     ship_package(spark)
     out = to_arrow(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
+        release_memory(keep)
 
         def each() -> Iterator[dict]:
             for b in batches:
@@ -58,9 +59,16 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], s
     return df.mapInArrow(run, schema)
 
 
-def release_memory() -> None:
-    """Give back what Arrow keeps of the batches that a worker has dealt with:
-    workers are used again, and the next task may need the memory elsewhere."""
+#: What tasks leave in their worker for later tasks of the same job, by name.
+KEPT: dict[str, object] = {}
+
+
+def release_memory(keep: str | None = None) -> None:
+    """Give back what a worker holds of earlier tasks: workers are used again,
+    and the next task may need the memory elsewhere. That is what Arrow keeps of
+    the batches dealt with, and all that is ``KEPT`` under other names than ``keep``."""
+    for name in [name for name in KEPT if name != keep]:
+        del KEPT[name]
     pa.default_memory_pool().release_unused()
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ledgerline.llm import conversations, decontamination, packing, repeated_spans
+from ledgerline.llm import conversations, decontamination, packing, repeated_spans, tables
 from ledgerline.llm.tables import read
 
 WORD_FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -261,3 +261,12 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
         assert 0.8 * docs.count() < kept.count() <= docs.count(), name
         docs = kept
     assert corpus_pipeline.run(spark, sf001).select("doc_id").distinct().count() == docs.count()
+
+
+def test_workers_drop_what_other_jobs_kept():
+    tables.KEPT.clear()
+    tables.KEPT.update(words="remembered", other="no longer used")
+    tables.release_memory("words")
+    assert tables.KEPT == {"words": "remembered"}
+    tables.release_memory()
+    assert tables.KEPT == {}
