@@ -4,7 +4,8 @@ Parties are looked up by id in the user table filtered to a role. The user
 side is a dimension: Spark broadcasts it when its measured size is under the
 broadcast threshold and otherwise sort-merge joins, with adaptive execution
 splitting the hot client key (one corporate account makes about a tenth of all
-trips). Every aggregate is keyed by day, month or city, so partial aggregation
+trips). The trip load, which moves whole rows, hashes the users of each task
+instead. Every aggregate is keyed by day, month or city, so partial aggregation
 shrinks each map task's output to one row per key before the shuffle.
 """
 
@@ -156,30 +157,44 @@ def distinct_clients_estimate(trips: DataFrame, lg_k: int = SKETCH_LG_K) -> Data
         distinct_estimate("client_id", lg_k).alias("clients"))
 
 
-def classify_trip_load(trips: DataFrame, users: DataFrame) -> DataFrame:
-    """Distinct trips with a quarantine reason (NULL for a valid trip).
+def judge_trip_load(trips: DataFrame, users: DataFrame) -> DataFrame:
+    """All trip rows, copies included, with a quarantine reason (NULL for a valid trip).
 
     Reasons, first that applies: bad_status, missing_party, unknown_party.
-    Rows sharing a trip_id are copies, so one row per trip_id is kept.
+    The users of a task are hashed and its trips stream past them, so a client
+    with a large share of all trips fills no task's memory. Users are joined
+    as they are, which lets adaptive execution split that client's trips; a
+    user listed twice only adds copies.
     """
-    distinct = trips.select(*TRIP_COLUMNS).dropDuplicates(["trip_id"])
-    ids = users.select(F.col("user_id").alias("__uid")).distinct()
-    c_ids = ids.select(F.col("__uid").alias("__cid"), F.lit(True).alias("__c_known"))
-    d_ids = ids.select(F.col("__uid").alias("__did"), F.lit(True).alias("__d_known"))
-    looked_up = (distinct.join(c_ids, distinct["client_id"] == c_ids["__cid"], "left")
-                         .join(d_ids, distinct["driver_id"] == d_ids["__did"], "left"))
+    clients = users.select(F.col("user_id").alias("__cid")).hint("shuffle_hash")
+    drivers = users.select(F.col("user_id").alias("__did")).hint("shuffle_hash")
+    looked_up = (trips.select(*TRIP_COLUMNS)
+                 .join(clients, F.col("client_id") == F.col("__cid"), "left")
+                 .join(drivers, F.col("driver_id") == F.col("__did"), "left"))
     reason = (F.when(~F.coalesce(F.col("status").isin(*VALID_STATUSES), F.lit(False)), "bad_status")
                .when(F.col("client_id").isNull() | F.col("driver_id").isNull(), "missing_party")
-               .when(F.col("__c_known").isNull() | F.col("__d_known").isNull(), "unknown_party"))
+               .when(F.col("__cid").isNull() | F.col("__did").isNull(), "unknown_party"))
     return looked_up.select(*TRIP_COLUMNS, reason.alias("reason"))
 
 
+def classify_trip_load(trips: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct trips with their quarantine reason (see ``judge_trip_load``).
+
+    Rows sharing a trip_id are copies, so one row per trip_id is kept. They are
+    brought together first: sorting each task's input to drop copies early
+    would cost more memory than the few copies save.
+    """
+    return judge_trip_load(trips, users).repartition("trip_id").dropDuplicates(["trip_id"])
+
+
 def load_clean_trips(trips: DataFrame, users: DataFrame, out_dir: str) -> str:
     """Write all distinct trips as a new version of the table ``trip_load``,
     valid ones apart from the quarantine, and return its path. One write
     classifies each trip once, and both parts change together."""
-    classified = classify_trip_load(trips, users).withColumn("valid", F.col("reason").isNull())
-    return store.replace_table(classified, f"{out_dir}/trip_load", partition_by=["valid"])
+    judged = judge_trip_load(trips, users).withColumn("valid", F.col("reason").isNull())
+    # Copies are equally valid; with ``valid`` as first key, one sort serves the dropping of copies and the write.
+    distinct = judged.repartition("trip_id").dropDuplicates(["valid", "trip_id"])
+    return store.replace_table(distinct, f"{out_dir}/trip_load", partition_by=["valid"])
 
 
 def _trip_load(spark: SparkSession, version: str) -> DataFrame:

@@ -106,3 +106,24 @@ def test_trip_model_moves_only_what_it_reads(spark):
     plan = labelled._jdf.queryExecution().executedPlan().toString()
     moved = plan[:plan.index("Scan")]
     assert "SortAggregate" not in moved and "ingested_at" not in moved
+
+
+def test_trip_load_splits_the_trips_of_a_busy_client(spark):
+    users = spark.range(10_000).selectExpr("id AS user_id").union(spark.createDataFrame([(1,)], "user_id long"))
+    raw = spark.range(0, 40_000, 1, 8).selectExpr(
+        "id AS trip_id", "if(id % 2 = 0, 1, id % 10000) AS client_id", "id % 9999 AS driver_id", "id % 7 AS city_id",
+        "'completed' AS status", "DATE'2023-05-01' AS request_at", "TIMESTAMP'2023-05-01 08:00:00' AS ingested_at")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        classified = trips.classify_trip_load(raw, users)
+        rows = classified.collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(r.trip_id for r in rows) == list(range(40_000)) and {r.reason for r in rows} == {None}
+    plan = classified._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin(skew=true)" in plan and "SortMergeJoin" not in plan
