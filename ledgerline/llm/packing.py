@@ -105,13 +105,29 @@ def _knapsack(prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     return float(best[room]), counts
 
 
+def _largest_first(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Fillings that place each piece, largest first, where it first fits."""
+    left, room, plan = demand.copy(), demand.size, []
+    while left.any():
+        pattern, free = np.zeros(room, np.int64), room
+        for i in np.flatnonzero(left)[::-1]:
+            pattern[i] = min(left[i], free // (i + 1))
+            free -= pattern[i] * (i + 1)
+        some = pattern > 0
+        n = int((left[some] // pattern[some]).min())
+        plan.append((pattern, n))
+        left -= n * pattern
+    return plan
+
+
 def solve_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """Fillings of a sequence and how often to use each, to place ``demand[i]``
     pieces of ``i + 1`` units in sequences of ``demand.size`` units.
 
     The relaxed program is solved by the revised simplex method with columns
     priced by a knapsack; its solution is rounded down, and the few pieces left
-    are placed largest first. All pieces get exactly one place.
+    are placed largest first. Where placing all pieces so needs fewer sequences,
+    that is taken. All pieces get exactly one place.
     """
     room = demand.size
     sizes = np.flatnonzero(demand) + 1
@@ -139,16 +155,8 @@ def solve_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
         if n > 0:
             plan.append((pattern, n))
             left -= n * pattern
-    while left.any():
-        pattern, free = np.zeros(room, np.int64), room
-        for i in np.flatnonzero(left)[::-1]:
-            pattern[i] = min(left[i], free // (i + 1))
-            free -= pattern[i] * (i + 1)
-        some = pattern > 0
-        n = int((left[some] // pattern[some]).min())
-        plan.append((pattern, n))
-        left -= n * pattern
-    return plan
+    plans = plan + _largest_first(left), _largest_first(demand.astype(np.int64))
+    return min(plans, key=lambda found: sum(n for _, n in found))
 
 
 def _pieces(path: str, length: int):
